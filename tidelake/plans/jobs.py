@@ -19,7 +19,7 @@ from tidelake.operators.cleaning import fill_numeric_nulls
 from tidelake.operators.clustering import ANOMALY, CURATED, Clusters, fit_clusters, split_by_rank
 from tidelake.operators.denormalize import denormalize
 from tidelake.sinks.documents import sink_documents
-from tidelake.sources.files import scan_file
+from tidelake.sources.files import scan_file, scan_json_permissive
 from tidelake.sources.jdbc import scan_jdbc, scan_jdbc_partitioned
 from tidelake.tables.store import TableStore
 
@@ -52,6 +52,19 @@ def ingest_file(
     return store.replace(output, scan_file(spark, uri, fmt, schema), info)
 
 
+def ingest_json_permissive(
+    spark: SparkSession, store: TableStore, uri: str, output: str, corrupt_column: str = "corrupt_record"
+) -> tuple[int, DataFrame]:
+    """Refreshes ``output`` from the well-formed lines of a line-JSON file.
+
+    Returns the new version and every line read (good lines with a null
+    ``corrupt_column``, malformed lines with nulls and their exact text there).
+    """
+    lines = scan_json_permissive(spark, uri, corrupt_column)
+    good = lines.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
+    return store.replace(output, good), lines
+
+
 def ingest_jdbc(
     spark: SparkSession,
     store: TableStore,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import strict_iso_date
 from tidelake.functions.joins import bounded_broadcast
 from tidelake.operators.cleaning import (
     dedupe_dimension,
@@ -111,15 +112,26 @@ def latest_vaccinations(spark: SparkSession, folder: str) -> DataFrame:
     return latest.drop("source_url")
 
 
-def wide_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+def wide_latest_full(spark: SparkSession, folder: str) -> DataFrame:
     """Latest case revision ⋈ latest vaccination record per (location_key, date), with the
-    attributes of the case row's country (country lines reduced to one per code)."""
+    attributes of the case row's country (country lines reduced to one per exact code).
+
+    Every case and vaccination measure is kept; the vaccination record's own iso_code
+    gives way to the case row's.
+    """
     cases = latest_case_revision(read_table(spark, folder, "case_reports")).withColumnRenamed("obs_date", "date")
     vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports")).drop("iso_code")
     countries = dedupe_dimension(read_table(spark, folder, "country_info"), "iso_code", "population")
     facts = cases.join(vacc, ["location_key", "date"], "inner")
-    joined = facts.join(bounded_broadcast(countries.select("iso_code", "continent", "population")), "iso_code", "inner")
-    return joined.select(
+    dims = bounded_broadcast(countries.select("iso_code", "continent", "population"))
+    joined = facts.join(dims, "iso_code", "inner")
+    first = ["location_key", "date", "iso_code", "continent", "population"]
+    return joined.select(*first, *[c for c in joined.columns if c not in first])
+
+
+def wide_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated wide table: one row per (location_key, date)."""
+    return wide_latest_full(spark, folder).select(
         "location_key",
         "date",
         "iso_code",
@@ -187,7 +199,7 @@ def curate_anomalies_k(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 def curate_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Curation over the deduplicated wide table (one row per location and date)."""
     store = _store(spark, "curate-latest")
-    store.replace("wide_latest_reports", wide_latest_reports(spark, folder))
+    store.replace("wide_latest_reports", wide_latest_full(spark, folder))
     result = jobs.curate_table(store, "wide_latest_reports", CURATED_TABLE, ANOMALY_TABLE, seed=CURATION_SEED)
     both = jobs.filled_with_split(store, CURATED_TABLE, ANOMALY_TABLE, result.versions)
     return both.select("location_key", "date", "iso_code", "total_cases", "total_vaccinations", "split")

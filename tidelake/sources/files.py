@@ -10,6 +10,7 @@ Text formats share one timestamp layout with microseconds, so a table written by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Timestamp text layouts used on both the writing and the reading side (microseconds kept).
@@ -19,6 +20,8 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
     "multiLine": "true",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
 }
@@ -77,6 +80,19 @@ def scan_csv_headerless(spark: SparkSession, uri: str, schema: StructType | str)
     return _csv(spark, header="false", mode="PERMISSIVE").schema(schema).load(uri)
 
 
+def scan_json_permissive(spark: SparkSession, uri: str, corrupt_column: str = "corrupt_record") -> DataFrame:
+    """Line JSON with an inferred schema where each malformed line keeps its exact text in
+    ``corrupt_column`` and has null in every other field; good lines have a null there."""
+    df = scan_json(spark, uri, corrupt_column=corrupt_column)
+    if corrupt_column not in df.columns:
+        return df.withColumn(corrupt_column, F.lit(None).cast("string"))
+    bad = F.col(corrupt_column).isNotNull()
+    fields = [f.name for f in df.schema.fields if f.name != corrupt_column]
+    return df.select(
+        *[F.when(~bad, F.col(f"`{c}`")).alias(c) for c in fields], F.col(corrupt_column)
+    )
+
+
 def scan_json(
     spark: SparkSession, uri: str, schema: StructType | str | None = None, corrupt_column: str | None = None
 ) -> DataFrame:
