@@ -1,4 +1,4 @@
-"""Versioned Parquet tables: every write is a whole new, immutable snapshot.
+"""Versioned Parquet tables: every version is an immutable snapshot of the table.
 
 Layout under a root URI::
 
@@ -11,8 +11,10 @@ when Spark reports success, so a failed or interrupted write is never visible an
 uses up no version number. Old versions stay readable (time travel). One writer
 per table is assumed; a concurrent commit of the same number fails loudly.
 
-The convention is enough because every table write in the pipeline replaces the
-whole table. It is not a transaction log: no appends, deletes or concurrent writers.
+An append writes only the new rows: its version folder lists, in ``_commit.json``,
+the data folders of the previous version it keeps (``inherits``). Folders are
+never modified after their commit, so sharing them keeps every version immutable.
+It is not a transaction log: no deletes, compaction or concurrent writers.
 """
 
 from __future__ import annotations
@@ -92,9 +94,21 @@ class TableStore:
             raise VersionNotFoundError(f"table {name!r} has no version {version}; versions: {committed}")
         return version
 
+    def data_paths(self, name: str, version: int | None = None) -> list[str]:
+        """The folders holding a version's rows: inherited ones first, then its own."""
+        version = self._resolve(name, version)
+        inherited = self.commit_info(name, version).get("inherits", [])
+        own = self.version_path(name, version)
+        return [f"{self.table_path(name)}/{p}" for p in inherited] + [own]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (the latest when None)."""
-        return self.spark.read.parquet(self.version_path(name, self._resolve(name, version)))
+        version = self._resolve(name, version)
+        paths = self.data_paths(name, version)
+        own = self.spark.read.parquet(paths[-1])
+        if len(paths) == 1:
+            return own
+        return self.spark.read.schema(own.schema).parquet(*paths)
 
     def schema(self, name: str, version: int | None = None) -> StructType:
         return self.read(name, version).schema
@@ -102,14 +116,14 @@ class TableStore:
     def list_versions(self, name: str) -> DataFrame:
         """One row per readable version: version, n_rows, schema_ddl.
 
-        Counts come from Parquet footers in one Spark job over all versions.
+        Counts come from Parquet footers; no data pages are read.
         """
         committed = self.versions(name)
         if not committed:
             raise VersionNotFoundError(f"table {name!r} has no versions under {self.root}")
         parts = []
         for v in committed:
-            df = self.spark.read.parquet(self.version_path(name, v))
+            df = self.read(name, v)
             ddl = df.schema.toDDL()
             parts.append(
                 df.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -181,6 +195,18 @@ class TableStore:
         self._fs.delete(staging)
         return versions
 
+    def append(self, name: str, df: DataFrame, info: dict | None = None) -> int:
+        """Writes a new version holding the previous rows plus ``df`` (same columns, by name).
+
+        Only the new rows are written; earlier data folders are shared, not copied.
+        """
+        latest = self.latest_version(name)
+        if latest is None:
+            return self._commit(name, df, info)
+        prefix = len(self.table_path(name)) + 1
+        inherits = [p[prefix:] for p in self.data_paths(name, latest)]
+        return self._commit(name, conform(df, self.schema(name)), {**(info or {}), "inherits": inherits})
+
     def overwrite(self, name: str, df: DataFrame, info: dict | None = None) -> int:
         """Writes a new version keeping the stored schema.
 
