@@ -331,3 +331,113 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
         F.min(F.when(F.col("mismatch") | F.col("drop"), F.col("obs_date"))).alias("first_problem_date"),
     )
     return report.where((F.col("n_mismatch") > 0) | (F.col("n_drops") > 0))
+
+
+# ---- reference SQL (DuckDB dialect, raw tables registered as views by name) ----
+
+# A case date as DATE when it is exactly a valid yyyy-MM-dd day, else NULL.
+_OBS_DATE = (
+    "CASE WHEN regexp_full_match(r.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(r.date, '%Y-%m-%d') AS DATE) END"
+)
+
+WIDE_COLUMNS = (
+    "iso_code", "location_key", "date", "continent", "location", "population", "population_density",
+    "median_age", "aged_65_older", "gdp_per_capita", "hospital_beds_per_thousand", "life_expectancy",
+    "human_development_index", "health", "tags", "new_cases", "new_deaths", "total_cases", "total_deaths",
+    "reproduction_rate", "source", "reported_at", "notes", "record_id", "total_vaccinations",
+    "people_vaccinated", "people_fully_vaccinated", "total_boosters", "new_vaccinations", "vaccines",
+    "source_url", "updated_at",
+)
+
+# The wide table: countries, case reports and vaccination records on exact keys.
+WIDE_REPORTS_SQL = f"""
+SELECT c.iso_code, r.location_key, v.date, c.continent, c.location, c.population, c.population_density,
+       c.median_age, c.aged_65_older, c.gdp_per_capita, c.hospital_beds_per_thousand, c.life_expectancy,
+       c.human_development_index, c.health, c.tags, r.new_cases, r.new_deaths, r.total_cases, r.total_deaths,
+       r.reproduction_rate, r.source, r.reported_at, r.notes, v.record_id, v.total_vaccinations,
+       v.people_vaccinated, v.people_fully_vaccinated, v.total_boosters, v.new_vaccinations, v.vaccines,
+       v.source_url, v.updated_at
+FROM country_info c
+JOIN case_reports r ON c.iso_code = r.iso_code
+JOIN vaccination_reports v
+  ON r.iso_code = v.iso_code AND r.location_key = v.location_key AND v.date = {_OBS_DATE}
+"""
+
+_DOUBLE_COLUMNS = {
+    "population_density", "median_age", "aged_65_older", "gdp_per_capita", "hospital_beds_per_thousand",
+    "life_expectancy", "human_development_index", "reproduction_rate",
+}
+
+
+def _zero(col: str) -> str:
+    if col in _DOUBLE_COLUMNS:
+        return f"CASE WHEN {col} IS NULL OR isnan({col}) THEN 0.0 ELSE {col} END AS {col}"
+    return f"coalesce({col}, 0) AS {col}"
+
+
+def _missing(col: str) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if col in _DOUBLE_COLUMNS else f"{col} IS NULL"
+
+
+# The wide table with numeric nulls and NaN set to 0 (listed columns).
+FILLED_REPORTS_SQL = f"""
+SELECT iso_code, location_key, date, {_zero('population')}, {_zero('median_age')}, health, {_zero('new_cases')},
+       {_zero('reproduction_rate')}, notes, {_zero('total_boosters')}, source_url
+FROM ({WIDE_REPORTS_SQL}) w
+"""
+
+# Null count of every wide-table column (NaN counts as null in DOUBLE columns).
+NULL_PROFILE_SQL = f"WITH w AS ({WIDE_REPORTS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {_missing(c)}) AS n_null FROM w"
+    for c in WIDE_COLUMNS
+)
+
+# Every case report with its parsed date and reason for rejection (NULL when valid).
+VALIDATED_REPORTS_SQL = f"""
+SELECT r.iso_code, r.location_key, r.date, {_OBS_DATE} AS obs_date, r.new_cases, r.reported_at,
+       CASE WHEN {_OBS_DATE} IS NULL THEN 'bad_date'
+            WHEN NOT EXISTS (SELECT 1 FROM location_info l WHERE l.location_key = r.location_key)
+            THEN 'unknown_location' END AS reject_reason
+FROM case_reports r
+"""
+
+# The last updated vaccination record per location and date (ties: greatest record_id).
+LATEST_VACCINATIONS_SQL = """
+SELECT location_key, date, record_id, iso_code, total_vaccinations, people_vaccinated,
+       people_fully_vaccinated, total_boosters, new_vaccinations, vaccines, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY location_key, date ORDER BY updated_at DESC, record_id DESC) AS rn
+      FROM vaccination_reports) t
+WHERE rn = 1
+"""
+
+_COUNTRY_NULLS = " + ".join(
+    f"CAST({_missing(c)} AS INTEGER)"
+    for c in (
+        "iso_code", "continent", "location", "population", "population_density", "median_age", "aged_65_older",
+        "gdp_per_capita", "hospital_beds_per_thousand", "life_expectancy", "human_development_index", "health", "tags",
+    )
+)
+
+# Latest case revision ⋈ latest vaccination record, with the attributes of one country line per code.
+WIDE_LATEST_REPORTS_SQL = f"""
+WITH cases AS (
+  SELECT * FROM (
+    SELECT r.*, {_OBS_DATE} AS obs_date,
+           row_number() OVER (PARTITION BY r.location_key, {_OBS_DATE} ORDER BY r.reported_at DESC) AS rn
+    FROM case_reports r) t
+  WHERE rn = 1 AND obs_date IS NOT NULL
+), vacc AS ({LATEST_VACCINATIONS_SQL}),
+countries AS (
+  SELECT * FROM (
+    SELECT iso_code, continent, population,
+           row_number() OVER (PARTITION BY iso_code ORDER BY {_COUNTRY_NULLS} ASC, population DESC NULLS LAST) AS rn
+    FROM country_info) t
+  WHERE rn = 1
+)
+SELECT c.location_key, c.obs_date AS date, c.iso_code, k.continent, k.population, c.new_cases, c.total_cases,
+       c.total_deaths, v.record_id, v.total_vaccinations, v.people_fully_vaccinated
+FROM cases c
+JOIN vacc v ON c.location_key = v.location_key AND c.obs_date = v.date
+JOIN countries k ON c.iso_code = k.iso_code
+"""
