@@ -26,6 +26,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
 }
 
+# Readers take only an unquoted empty field as null: with a null marker that never
+# occurs in text, a quoted empty field ("") reads back as an empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 JSON_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
@@ -34,7 +38,7 @@ JSON_OPTIONS = {
 
 def _csv(spark: SparkSession, **options) -> object:
     reader = spark.read.format("csv")
-    for k, v in {**CSV_OPTIONS, **options}.items():
+    for k, v in {**CSV_READ_OPTIONS, **options}.items():
         reader = reader.option(k, v)
     return reader
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tidelake.operators.cleaning import validate_reports, with_obs_date
 from tidelake.operators.denormalize import denormalize
 from tidelake.operators.upsert import merge_latest
-from tidelake.sources.files import CSV_OPTIONS
+from tidelake.sources.files import CSV_READ_OPTIONS
 from tidelake.tables.store import TableStore
 
 
@@ -37,7 +37,7 @@ def report_stream(
     spark: SparkSession, landing: str, schema: StructType | str, max_files_per_trigger: int | None = 500
 ) -> DataFrame:
     """The headed CSV files arriving in ``landing`` as a stream, typed by ``schema``."""
-    reader = spark.readStream.format("csv").schema(schema).options(**CSV_OPTIONS).option("header", "true")
+    reader = spark.readStream.format("csv").schema(schema).options(**CSV_READ_OPTIONS).option("header", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
