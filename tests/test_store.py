@@ -117,3 +117,18 @@ def test_split_write_commits_each_value_and_empty_values(spark, work):
     assert store.read("rests").count() == 3
     assert store.read("nones").count() == 0
     assert store.read("nones").columns == ["id", "name", "age"]
+
+
+def test_partitioned_versions_share_untouched_partitions(spark, work):
+    store = TableStore(spark, work)
+    df = spark.createDataFrame([(m, i) for m in ("a", "b", "c") for i in range(3)], "m STRING, i INT")
+    store.replace_partitions("t", df, F.col("m"))
+    store.replace_partitions("t", spark.createDataFrame([("b", 10)], "m STRING, i INT"), F.col("m"))
+    assert rows(store.read("t", 0)) == rows(df)
+    assert rows(store.read("t")) == rows(df.where("m != 'b'").unionByName(spark.createDataFrame([("b", 10)], "m STRING, i INT")))
+    shared = [p for p in store.data_paths("t") if "/v0/" in p]
+    assert len(shared) == 2
+    assert rows(store.read_partitions("t", ["b", "zz"], df.schema)) == rows(spark.createDataFrame([("b", 10)], df.schema))
+    with pytest.raises(ValueError):
+        store.create("plain", df)
+        store.replace_partitions("plain", df, F.col("m"))

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.operators.cleaning import fill_numeric_nulls
 from tidelake.operators.clustering import ANOMALY, CURATED, Clusters, fit_clusters, split_by_rank
 from tidelake.operators.denormalize import denormalize
+from tidelake.operators.upsert import merge_latest
 from tidelake.sinks.documents import sink_documents
 from tidelake.sources.files import scan_file, scan_json_permissive
 from tidelake.sources.jdbc import scan_jdbc, scan_jdbc_partitioned
@@ -148,6 +149,29 @@ def curate_table(
     return Curation(clusters, versions)
 
 
+def merge_batch(
+    store: TableStore,
+    name: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    partition: Column,
+    info: dict | None = None,
+    touched: Sequence[str] | None = None,
+) -> int:
+    """Merges ``batch`` into table ``name`` (newer ``order_col`` wins, the batch wins ties) and
+    commits a new version that rewrites only the partitions the batch touches.
+
+    ``partition`` must be a function of ``keys`` (for example the month of a date key),
+    so each key lives in one partition; untouched partitions are shared, not copied.
+    ``touched`` lists the batch's partition values when the caller already knows them.
+    """
+    if touched is None:
+        touched = [r[0] for r in batch.select(partition.cast("string")).distinct().collect()]
+    current = store.read_partitions(name, touched, batch.schema)
+    return store.replace_partitions(name, merge_latest(current, batch, list(keys), order_col), partition, info)
+
+
 def export_documents(
     store: TableStore,
     source: str,

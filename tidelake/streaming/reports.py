@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidelake.operators.cleaning import validate_reports, with_obs_date
 from tidelake.operators.denormalize import denormalize
-from tidelake.operators.upsert import merge_latest
+from tidelake.plans.jobs import merge_batch
 from tidelake.sources.files import CSV_READ_OPTIONS
 from tidelake.tables.store import TableStore
 
@@ -126,25 +126,27 @@ def upsert_reports_stream(
     columns: Sequence[str] = ("location_key", "obs_date", "reported_at", "iso_code", "new_cases", "total_cases"),
     keys: Sequence[str] = ("location_key", "obs_date"),
     order_col: str = "reported_at",
+    partition: Column | None = None,
     available_now: bool = True,
     on_batch_committed: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Arriving reports with a valid date merged into ``table``: per (location_key, obs_date)
     the latest publication is kept, and a late, older row never replaces a newer one.
 
-    Each micro-batch commits one table version labelled with its batch id.
-    ``on_batch_committed`` is called with the batch id after each commit.
+    Each micro-batch commits one table version labelled with its batch id and
+    rewrites only the partitions it touches (``partition``, by default the month of
+    obs_date). ``on_batch_committed`` is called with the batch id after each commit.
     """
+    partition = F.date_format("obs_date", "yyyy-MM") if partition is None else partition
     stream = with_obs_date(report_stream(spark, landing, schema)).where(F.col("obs_date").isNotNull())
     stream = stream.select(*columns)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_one(batch: DataFrame, batch_id: int) -> None:
         if store.exists(table) and store.commit_info(table).get("stream_batch", -1) >= batch_id:
             return
-        current = store.read(table) if store.exists(table) else None
-        store.replace(table, merge_latest(current, batch, list(keys), order_col), {"stream_batch": batch_id})
+        merge_batch(store, table, batch, keys, order_col, partition, {"stream_batch": batch_id})
         if on_batch_committed is not None:
             on_batch_committed(batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(merge_one).option("checkpointLocation", checkpoint)
     return _finish(_start(writer, available_now), available_now)

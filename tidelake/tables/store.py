@@ -12,9 +12,12 @@ uses up no version number. Old versions stay readable (time travel). One writer
 per table is assumed; a concurrent commit of the same number fails loudly.
 
 An append writes only the new rows: its version folder lists, in ``_commit.json``,
-the data folders of the previous version it keeps (``inherits``). Folders are
-never modified after their commit, so sharing them keeps every version immutable.
-It is not a transaction log: no deletes, compaction or concurrent writers.
+the data folders of the previous version it keeps (``inherits``). A partitioned
+write replaces only the partitions its rows fall in and lists, per partition
+value, the folder that holds it (``partitions``), sharing the untouched ones.
+Folders are never modified after their commit, so sharing them keeps every
+version immutable. It is not a transaction log: no deletes, compaction or
+concurrent writers.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.tables.fs import HadoopFS
 
 _VERSION_DIR = re.compile(r"^v(\d+)$")
+_PART = "_part"
+_SCHEMA_ONLY = "_schema"
 
 
 class TableExistsError(RuntimeError):
@@ -97,18 +102,37 @@ class TableStore:
     def data_paths(self, name: str, version: int | None = None) -> list[str]:
         """The folders holding a version's rows: inherited ones first, then its own."""
         version = self._resolve(name, version)
-        inherited = self.commit_info(name, version).get("inherits", [])
+        info = self.commit_info(name, version)
+        if "partitions" in info:
+            parts = [f"{self.table_path(name)}/{p}" for _, p in sorted(info["partitions"].items())]
+            return parts or [f"{self.version_path(name, version)}/{_SCHEMA_ONLY}"]
+        inherited = info.get("inherits", [])
         own = self.version_path(name, version)
         return [f"{self.table_path(name)}/{p}" for p in inherited] + [own]
 
+    def partition_paths(self, name: str, values, version: int | None = None) -> list[str]:
+        """Folders of the given partition values in a partitioned version (missing values are skipped)."""
+        info = self.commit_info(name, version)
+        parts = info.get("partitions", {})
+        return [f"{self.table_path(name)}/{parts[v]}" for v in sorted(values) if v in parts]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (the latest when None)."""
         version = self._resolve(name, version)
-        paths = self.data_paths(name, version)
-        own = self.spark.read.parquet(paths[-1])
+        return self._read_paths(self.data_paths(name, version))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        first = self.spark.read.parquet(paths[-1])
         if len(paths) == 1:
-            return own
-        return self.spark.read.schema(own.schema).parquet(*paths)
+            return first
+        return self.spark.read.schema(first.schema).parquet(*paths)
+
+    def read_partitions(self, name: str, values, schema: StructType, version: int | None = None) -> DataFrame:
+        """Rows of the given partition values only (an empty frame of ``schema`` when none exist)."""
+        paths = self.partition_paths(name, values, version) if self.exists(name) else []
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def schema(self, name: str, version: int | None = None) -> StructType:
         return self.read(name, version).schema
@@ -207,6 +231,39 @@ class TableStore:
         inherits = [p[prefix:] for p in self.data_paths(name, latest)]
         return self._commit(name, conform(df, self.schema(name)), {**(info or {}), "inherits": inherits})
 
+    def replace_partitions(self, name: str, df: DataFrame, partition: Column, info: dict | None = None) -> int:
+        """A new version in which every partition value of ``partition`` present in ``df``
+        holds exactly ``df``'s rows for it, and every other partition is shared unchanged
+        from the previous version (which must itself be partitioned, or absent).
+
+        Only the touched partitions are written, so a keyed merge into a large table
+        costs the size of the partitions it touches, not of the table.
+        """
+        latest = self.latest_version(name)
+        previous = {} if latest is None else self.commit_info(name, latest).get("partitions")
+        if previous is None:
+            raise ValueError(f"table {name!r} is not partitioned; write it with replace_partitions first")
+        staging = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
+        try:
+            # Rebalance: AQE packs small partitions into few files and splits large ones.
+            parted = df.withColumn(_PART, partition.cast("string")).hint("rebalance", _PART)
+            parted.write.mode("errorifexists").partitionBy(_PART).parquet(staging)
+        except Exception:
+            if self._fs.exists(staging):
+                self._fs.delete(staging)
+            raise
+        version = 0 if latest is None else latest + 1
+        prefix = f"{_PART}="
+        written = {d[len(prefix):]: f"v{version}/{d}" for d in self._fs.list_dirs(staging) if d.startswith(prefix)}
+        if not written and not previous:
+            df.limit(0).write.parquet(f"{staging}/{_SCHEMA_ONLY}")
+        meta = {**(info or {}), "partitions": {**previous, **written}}
+        self._fs.write_text(f"{staging}/_commit.json", json.dumps(meta, sort_keys=True))
+        if not self._fs.rename(staging, self.version_path(name, version)):
+            self._fs.delete(staging)
+            raise RuntimeError(f"table {name!r}: version {version} was committed by another writer")
+        return version
+
     def overwrite(self, name: str, df: DataFrame, info: dict | None = None) -> int:
         """Writes a new version keeping the stored schema.
 
