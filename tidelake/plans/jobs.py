@@ -54,16 +54,30 @@ def ingest_file(
 
 
 def ingest_json_permissive(
-    spark: SparkSession, store: TableStore, uri: str, output: str, corrupt_column: str = "corrupt_record"
-) -> tuple[int, DataFrame]:
-    """Refreshes ``output`` from the well-formed lines of a line-JSON file.
-
-    Returns the new version and every line read (good lines with a null
-    ``corrupt_column``, malformed lines with nulls and their exact text there).
+    spark: SparkSession,
+    store: TableStore,
+    uri: str,
+    output: str,
+    corrupt_column: str = "corrupt_record",
+    rejected: str | None = None,
+) -> tuple[dict[str, int], DataFrame]:
+    """Refreshes ``output`` from the well-formed lines of a line-JSON file and stores the
+    malformed lines' text in ``rejected`` (default ``<output>_rejected``).
+
+    The file is parsed once into a stored table of all lines; both outputs and the
+    returned frame (every line: good lines with a null ``corrupt_column``, malformed
+    lines with nulls and their exact text there) read that table, never the raw file.
     """
-    lines = scan_json_permissive(spark, uri, corrupt_column)
-    good = lines.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
-    return store.replace(output, good), lines
+    rejected = rejected or f"{output}_rejected"
+    lines_table = f"{output}_lines"
+    store.replace(lines_table, scan_json_permissive(spark, uri, corrupt_column))
+    lines = store.read(lines_table)
+    bad = F.col(corrupt_column).isNotNull()
+    versions = {
+        output: store.replace(output, lines.where(~bad).drop(corrupt_column)),
+        rejected: store.replace(rejected, lines.where(bad).select(corrupt_column)),
+    }
+    return versions, lines
 
 
 def ingest_jdbc(
