@@ -83,3 +83,12 @@ def test_running_checks_match_brute_force_across_blocks(spark):
             run += new or 0
             assert out[(e, day)] == (run, prev_max)
             prev_max = total if prev_max is None else max(prev_max, total)
+
+
+def test_running_checks_with_several_totals(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 0, 5, 1), ("a", 2, 0, 4, 3), ("a", 3, 1, 6, 2), ("a", 4, 1, None, 9)],
+        "e STRING, day INT, blk INT, t1 BIGINT, t2 BIGINT",
+    )
+    out = {r["day"]: (r["previous_max_t1"], r["previous_max_t2"]) for r in running_checks(df, "e", "day", ["t1", "t2"], None, "blk").collect()}
+    assert out == {1: (None, None), 2: (5, 1), 3: (5, 3), 4: (6, 3)}

@@ -75,42 +75,49 @@ def running_checks(
     df: DataFrame,
     entity: str,
     order: str,
-    total: str,
+    total: str | Sequence[str],
     daily: str | None = None,
     block: str | None = None,
 ) -> DataFrame:
     """Per row of ``df`` (one row per entity and ``order`` value): the running sum of
-    ``daily`` and the running maximum of ``total`` over earlier rows.
+    ``daily`` and, for each ``total`` column, the maximum over earlier rows.
+
+    Output columns: ``running_daily`` and ``previous_max_total`` for a single total,
+    or ``previous_max_<column>`` for each of several totals.
 
     Prefix sums are computed in two levels so one entity never has to sit in one
     task: rows are windowed within (entity, ``block``) segments, and each segment
     gets the sum and maximum of all earlier segments from a small per-segment table.
     Without ``block`` the whole entity is one segment.
     """
+    totals = [total] if isinstance(total, str) else list(total)
+    out_names = ["previous_max_total"] if isinstance(total, str) else [f"previous_max_{t}" for t in totals]
     seg = F.col(block) if block else F.lit(0)
     x = df.withColumn("_seg", seg)
     daily_v = F.coalesce(F.col(daily), F.lit(0)) if daily else F.lit(0)
     x = x.withColumn("_d", daily_v.cast("long"))
 
-    seg_stats = x.groupBy(entity, "_seg").agg(F.sum("_d").alias("_seg_sum"), F.max(total).alias("_seg_max"))
+    seg_stats = x.groupBy(entity, "_seg").agg(
+        F.sum("_d").alias("_seg_sum"), *[F.max(t).alias(f"_seg_max{i}") for i, t in enumerate(totals)]
+    )
     w_seg = Window.partitionBy(entity).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     offsets = seg_stats.select(
         entity,
         "_seg",
         F.coalesce(F.sum("_seg_sum").over(w_seg), F.lit(0)).alias("_off_sum"),
-        F.max("_seg_max").over(w_seg).alias("_off_max"),
+        *[F.max(f"_seg_max{i}").over(w_seg).alias(f"_off_max{i}") for i in range(len(totals))],
     )
     w_in = Window.partitionBy(entity, "_seg").orderBy(order)
+    earlier = w_in.rowsBetween(Window.unboundedPreceding, -1)
     within = x.select(
         *df.columns,
         "_seg",
         F.sum("_d").over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias("_in_sum"),
-        F.max(total).over(w_in.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_prev_max"),
+        *[F.max(t).over(earlier).alias(f"_in_max{i}") for i, t in enumerate(totals)],
     )
     joined = within.join(offsets, [entity, "_seg"], "inner")
-    prev_max = F.greatest(F.col("_in_prev_max"), F.col("_off_max"))
     return joined.select(
         *df.columns,
         (F.col("_off_sum") + F.col("_in_sum")).alias("running_daily"),
-        prev_max.alias("previous_max_total"),
+        *[F.greatest(F.col(f"_in_max{i}"), F.col(f"_off_max{i}")).alias(n) for i, n in enumerate(out_names)],
     )

@@ -65,7 +65,7 @@ def denormalize_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table with null and NaN set to 0 in every top-level numeric column."""
-    filled = fill_numeric_nulls(_stored_wide(spark, folder, _store(spark, "fill")))
+    filled = fill_numeric_nulls(wide_reports(spark, folder))
     return filled.select(
         "iso_code",
         "location_key",
@@ -83,7 +83,7 @@ def fill_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Null count of every column of the wide table before any filling."""
-    return null_profile(_stored_wide(spark, folder, _store(spark, "profile")))
+    return null_profile(wide_reports(spark, folder))
 
 
 def validate_case_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,13 +205,14 @@ def curate_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("location_key", "date", "iso_code", "total_cases", "total_vaccinations", "split")
 
 
-def _filled_wide(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    return fill_numeric_nulls(_stored_wide(spark, folder, _store(spark, label)))
+def _filled_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The filled wide table as a plan; clustering caches only its feature columns."""
+    return fill_numeric_nulls(wide_reports(spark, folder))
 
 
 def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
     """The two ranked k-means centres of the filled wide table with their sizes."""
-    filled = _filled_wide(spark, folder, "centres")
+    filled = _filled_wide(spark, folder)
     clusters = fit_clusters(
         filled, jobs.CURATION_FEATURES, k=2, seed=CURATION_SEED, tie_features=jobs.CURATION_TIE_FEATURES
     )
@@ -220,7 +221,7 @@ def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_fitted_centres(spark: SparkSession, folder: str, cutoff: str = "2022-01-01") -> DataFrame:
     """Centres fitted on rows before ``cutoff``; rows from ``cutoff`` on get the nearest centre's rank."""
-    filled = _filled_wide(spark, folder, "score")
+    filled = _filled_wide(spark, folder)
     older = filled.where(F.col("date") < F.lit(cutoff).cast("date"))
     newer = filled.where(F.col("date") >= F.lit(cutoff).cast("date"))
     clusters = fit_clusters(
@@ -231,7 +232,7 @@ def score_with_fitted_centres(spark: SparkSession, folder: str, cutoff: str = "2
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of each curation feature of the filled wide table."""
-    filled = _filled_wide(spark, folder, "quantiles")
+    filled = _filled_wide(spark, folder)
     return approx_quantiles(filled, jobs.CURATION_FEATURES, [0.25, 0.5, 0.75, 0.99])
 
 
@@ -309,19 +310,33 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
 
     vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"))
     vacc = vacc.withColumn("_month", F.date_trunc("month", F.col("date")))
-    vacc_flags = None
-    for measure in ("total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "total_boosters"):
-        c = running_checks(vacc.where(F.col(measure).isNotNull()), "location_key", "date", measure, None, "_month")
-        part = c.select(
+    counters = ["total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "total_boosters"]
+    vchecked = running_checks(vacc, "location_key", "date", counters, None, "_month")
+    per_counter = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("measure"),
+                    (F.col(c) < F.col(f"previous_max_{c}")).alias("drop"),
+                    F.col(c).isNotNull().alias("present"),
+                )
+                for c in counters
+            ]
+        )
+    )
+    vacc_flags = (
+        vchecked.select("location_key", "iso_code", F.col("date").alias("obs_date"), per_counter.alias("m"))
+        .where("m.present")
+        .select(
             F.lit("vaccination_reports").alias("source"),
             "location_key",
             "iso_code",
-            F.lit(measure).alias("measure"),
-            F.col("date").alias("obs_date"),
+            F.col("m.measure").alias("measure"),
+            "obs_date",
             F.lit(False).alias("mismatch"),
-            (F.col(measure) < F.col("previous_max_total")).alias("drop"),
+            F.coalesce(F.col("m.drop"), F.lit(False)).alias("drop"),
         )
-        vacc_flags = part if vacc_flags is None else vacc_flags.unionByName(part)
+    )
 
     flags = case_flags.unionByName(vacc_flags)
     report = flags.groupBy("source", "location_key", "iso_code", "measure").agg(
