@@ -280,6 +280,17 @@ def curate_seed_stability(
     return results
 
 
+def anomaly_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country of the curated wide table: rows, rows set apart as anomalies and their
+    share, to review where the clustering concentrates its anomalies."""
+    both = curate_reports(spark, folder)
+    return both.groupBy("iso_code", "continent").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("split") == ANOMALY).alias("n_anomaly"),
+        (F.count_if(F.col("split") == ANOMALY) / F.count(F.lit(1))).alias("anomaly_share"),
+    )
+
+
 def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Locations whose running totals disagree with their daily counts or drop over time.
 
