@@ -59,3 +59,15 @@ def test_null_features_are_rejected(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 3.0)], "x DOUBLE, y DOUBLE")
     with pytest.raises(Exception):
         fit_clusters(df, ["x", "y"], k=2, seed=1)
+
+
+def test_assemble_and_split_helpers(spark):
+    from tidelake.operators.clustering import assemble_features, split_anomalies
+
+    df = _planted(spark)
+    vec = assemble_features(df, ["a", "b"])
+    assert vec.first()["features"].size == 2
+    clusters = fit_clusters(df, ["a", "b", "c"], k=2, seed=1)
+    curated, anomalies = split_anomalies(clusters.assign(df))
+    assert curated.count() == 360 and anomalies.count() == 40
+    assert curated.columns == df.columns

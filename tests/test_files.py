@@ -3,7 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from tidelake.sinks.catalog import sink_catalog_table
 from tidelake.sinks.documents import read_documents, sink_documents
@@ -138,4 +137,3 @@ def test_catalog_table_is_replaced(spark, work):
     assert spark.sql("SELECT count(*) AS n FROM test_catalog.things WHERE id = 2").first()["n"] == 2
     spark.sql("DROP TABLE test_catalog.things")
     spark.sql("DROP DATABASE test_catalog")
-    assert F is not None

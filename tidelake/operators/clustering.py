@@ -69,6 +69,11 @@ class Clusters:
         return spark.createDataFrame(rows, schema)
 
 
+def assemble_features(df: DataFrame, columns: Sequence[str], out_col: str = "features") -> DataFrame:
+    """``df`` plus a vector column of ``columns`` in order, unscaled; a null is an error."""
+    return VectorAssembler(inputCols=list(columns), outputCol=out_col, handleInvalid="error").transform(df)
+
+
 def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest of ``centres`` as an expression; null when there are none."""
     if not centres:
@@ -127,7 +132,7 @@ def fit_clusters(
     try:
         if feats.isEmpty():
             return Clusters(tuple(features), (), (), ())
-        vec = VectorAssembler(inputCols=names, outputCol="_tidelake_vec", handleInvalid="error").transform(feats)
+        vec = assemble_features(feats, names, "_tidelake_vec")
         model = KMeans(
             k=k,
             maxIter=max_iter,
@@ -162,3 +167,12 @@ def split_by_rank(scored: DataFrame, rank_col: str = "cluster_rank", out_col: st
     return scored.withColumn(
         out_col, F.when(F.col(rank_col) == 0, F.lit(CURATED)).otherwise(F.lit(ANOMALY))
     )
+
+
+def split_anomalies(scored: DataFrame, rank_col: str = "cluster_rank") -> tuple[DataFrame, DataFrame]:
+    """(curated, anomalies): rank 0 rows and all other rows, both without ``rank_col``.
+
+    For writing both at once prefer :meth:`TableStore.replace_split`, which scans once.
+    """
+    rank = F.col(rank_col)
+    return scored.where(rank == 0).drop(rank_col), scored.where(rank != 0).drop(rank_col)
