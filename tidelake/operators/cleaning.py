@@ -38,26 +38,29 @@ def with_obs_date(df: DataFrame, text_col: str = "date", out_col: str = "obs_dat
     return df.withColumn(out_col, strict_iso_date(F.col(text_col)))
 
 
+LATEST_CASE_COLUMNS = (
+    "location_key", "obs_date", "reported_at", "iso_code", "new_cases", "new_deaths", "total_cases", "total_deaths",
+)
+
+
 def latest_case_revision(cases: DataFrame) -> DataFrame:
-    """Latest publication per (location_key, obs_date); rows with a malformed date are dropped."""
-    dated = with_obs_date(cases).where(F.col("obs_date").isNotNull())
-    latest = latest_per_key(dated, ["location_key", "obs_date"], [F.col("reported_at")])
-    return latest.select(
-        "location_key",
-        "obs_date",
-        "reported_at",
-        "iso_code",
-        "new_cases",
-        "new_deaths",
-        "total_cases",
-        "total_deaths",
-    )
+    """Latest publication per (location_key, obs_date); rows with a malformed date are dropped.
 
+    Only the kept columns enter the aggregation, so long free-text columns are never
+    read or shuffled.
+    """
+    dated = with_obs_date(cases).where(F.col("obs_date").isNotNull()).select(*LATEST_CASE_COLUMNS)
+    return latest_per_key(dated, ["location_key", "obs_date"], [F.col("reported_at")])
 
-def latest_vaccination_record(vaccinations: DataFrame) -> DataFrame:
-    """Last updated record per (location_key, date); ties go to the greatest record_id."""
-    latest = latest_per_key(vaccinations, ["location_key", "date"], [F.col("updated_at"), F.col("record_id")])
-    rest = [c for c in vaccinations.columns if c not in ("location_key", "date", "record_id", "iso_code")]
+
+def latest_vaccination_record(vaccinations: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+    """Last updated record per (location_key, date); ties go to the greatest record_id.
+
+    Columns in ``drop`` are pruned before the aggregation instead of after it.
+    """
+    kept = vaccinations.drop(*drop)
+    latest = latest_per_key(kept, ["location_key", "date"], [F.col("updated_at"), F.col("record_id")])
+    rest = [c for c in kept.columns if c not in ("location_key", "date", "record_id", "iso_code")]
     return latest.select("location_key", "date", "record_id", "iso_code", *rest)
 
 

@@ -108,8 +108,7 @@ def latest_case_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_vaccinations(spark: SparkSession, folder: str) -> DataFrame:
     """The last updated vaccination record per location and date."""
-    latest = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"))
-    return latest.drop("source_url")
+    return latest_vaccination_record(read_table(spark, folder, "vaccination_reports"), drop=["source_url"])
 
 
 def wide_latest_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +119,7 @@ def wide_latest_full(spark: SparkSession, folder: str) -> DataFrame:
     gives way to the case row's.
     """
     cases = latest_case_revision(read_table(spark, folder, "case_reports")).withColumnRenamed("obs_date", "date")
-    vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports")).drop("iso_code")
+    vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"), drop=["source_url"]).drop("iso_code")
     countries = dedupe_dimension(read_table(spark, folder, "country_info"), "iso_code", "population")
     facts = cases.join(vacc, ["location_key", "date"], "inner")
     dims = bounded_broadcast(countries.select("iso_code", "continent", "population"))
