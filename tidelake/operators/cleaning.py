@@ -38,6 +38,23 @@ def with_obs_date(df: DataFrame, text_col: str = "date", out_col: str = "obs_dat
     return df.withColumn(out_col, strict_iso_date(F.col(text_col)))
 
 
+CASE_MEASURES = ("new_cases", "new_deaths", "total_cases", "total_deaths")
+
+
+def revision_tie_break(columns: Sequence[str]) -> list[Column]:
+    """Order among publications of one (location, date) that share a timestamp: the one
+    with more measures filled, then the larger total_cases, new_cases, total_deaths,
+    new_deaths, then iso_code. Uses only the measures present in ``columns``."""
+    present = [m for m in CASE_MEASURES if m in columns]
+    order: list[Column] = []
+    if present:
+        order.append(sum(F.col(m).isNotNull().cast("int") for m in present))
+    order += [F.col(m) for m in ("total_cases", "new_cases", "total_deaths", "new_deaths") if m in columns]
+    if "iso_code" in columns:
+        order.append(F.col("iso_code"))
+    return order
+
+
 LATEST_CASE_COLUMNS = (
     "location_key", "obs_date", "reported_at", "iso_code", "new_cases", "new_deaths", "total_cases", "total_deaths",
 )
@@ -46,11 +63,13 @@ LATEST_CASE_COLUMNS = (
 def latest_case_revision(cases: DataFrame) -> DataFrame:
     """Latest publication per (location_key, obs_date); rows with a malformed date are dropped.
 
-    Only the kept columns enter the aggregation, so long free-text columns are never
-    read or shuffled.
+    Publications sharing the latest timestamp are ordered by :func:`revision_tie_break`,
+    so the result is the same on every run. Only the kept columns enter the
+    aggregation, so long free-text columns are never read or shuffled.
     """
     dated = with_obs_date(cases).where(F.col("obs_date").isNotNull()).select(*LATEST_CASE_COLUMNS)
-    return latest_per_key(dated, ["location_key", "obs_date"], [F.col("reported_at")])
+    order = [F.col("reported_at"), *revision_tie_break(LATEST_CASE_COLUMNS)]
+    return latest_per_key(dated, ["location_key", "obs_date"], order)
 
 
 def latest_vaccination_record(vaccinations: DataFrame, drop: Sequence[str] = ()) -> DataFrame:

@@ -11,15 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_latest(table: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """``table`` with ``batch`` merged in by ``keys``; the later ``order_col`` wins, the batch wins ties."""
+def merge_latest(
+    table: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    tie_break: Sequence[Column] = (),
+) -> DataFrame:
+    """``table`` with ``batch`` merged in by ``keys``; the later ``order_col`` wins, the batch
+    wins ties with the table, and ``tie_break`` orders rows of the batch that tie."""
     cols = batch.columns
     incoming = batch.withColumn("_src", F.lit(1))
     union = incoming if table is None else table.select(*cols).withColumn("_src", F.lit(0)).unionByName(incoming)
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    merged = union.groupBy(*keys).agg(F.max_by(row, F.struct(F.col(order_col), F.col("_src"))).alias("_row"))
+    order = F.struct(F.col(order_col), F.col("_src"), *tie_break)
+    merged = union.groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
     return merged.select(*[F.col("_row")[c].alias(c) for c in cols])

@@ -172,6 +172,7 @@ def merge_batch(
     partition: Column,
     info: dict | None = None,
     touched: Sequence[str] | None = None,
+    tie_break: Sequence[Column] = (),
 ) -> int:
     """Merges ``batch`` into table ``name`` (newer ``order_col`` wins, the batch wins ties) and
     commits a new version that rewrites only the partitions the batch touches.
@@ -183,7 +184,8 @@ def merge_batch(
     if touched is None:
         touched = [r[0] for r in batch.select(partition.cast("string")).distinct().collect()]
     current = store.read_partitions(name, touched, batch.schema)
-    return store.replace_partitions(name, merge_latest(current, batch, list(keys), order_col), partition, info)
+    merged = merge_latest(current, batch, list(keys), order_col, tie_break)
+    return store.replace_partitions(name, merged, partition, info)
 
 
 def export_documents(

@@ -436,6 +436,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY location_key, date ORDER BY upda
 WHERE rn = 1
 """
 
+# Latest publication first; ties: more measures filled, larger values, then iso_code.
+_REVISION_ORDER = (
+    "r.reported_at DESC, (CAST(r.new_cases IS NOT NULL AS INTEGER) + CAST(r.new_deaths IS NOT NULL AS INTEGER)"
+    " + CAST(r.total_cases IS NOT NULL AS INTEGER) + CAST(r.total_deaths IS NOT NULL AS INTEGER)) DESC,"
+    " r.total_cases DESC NULLS LAST, r.new_cases DESC NULLS LAST, r.total_deaths DESC NULLS LAST,"
+    " r.new_deaths DESC NULLS LAST, r.iso_code DESC NULLS LAST"
+)
+
+# The latest publication per location and valid report date.
+LATEST_CASE_REVISION_SQL = f"""
+SELECT location_key, obs_date, reported_at, iso_code, new_cases, new_deaths, total_cases, total_deaths
+FROM (
+  SELECT r.*, {_OBS_DATE} AS obs_date,
+         row_number() OVER (PARTITION BY r.location_key, {_OBS_DATE} ORDER BY {_REVISION_ORDER}) AS rn
+  FROM case_reports r) t
+WHERE rn = 1 AND obs_date IS NOT NULL
+"""
+
 _COUNTRY_NULLS = " + ".join(
     f"CAST({_missing(c)} AS INTEGER)"
     for c in (
@@ -449,7 +467,7 @@ WIDE_LATEST_REPORTS_SQL = f"""
 WITH cases AS (
   SELECT * FROM (
     SELECT r.*, {_OBS_DATE} AS obs_date,
-           row_number() OVER (PARTITION BY r.location_key, {_OBS_DATE} ORDER BY r.reported_at DESC) AS rn
+           row_number() OVER (PARTITION BY r.location_key, {_OBS_DATE} ORDER BY {_REVISION_ORDER}) AS rn
     FROM case_reports r) t
   WHERE rn = 1 AND obs_date IS NOT NULL
 ), vacc AS ({LATEST_VACCINATIONS_SQL}),

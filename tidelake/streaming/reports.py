@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidelake.operators.cleaning import validate_reports, with_obs_date
+from tidelake.operators.cleaning import revision_tie_break, validate_reports, with_obs_date
 from tidelake.operators.denormalize import denormalize
 from tidelake.plans.jobs import merge_batch
 from tidelake.sources.files import CSV_READ_OPTIONS
@@ -123,7 +123,9 @@ def upsert_reports_stream(
     store: TableStore,
     table: str,
     checkpoint: str,
-    columns: Sequence[str] = ("location_key", "obs_date", "reported_at", "iso_code", "new_cases", "total_cases"),
+    columns: Sequence[str] = (
+        "location_key", "obs_date", "reported_at", "iso_code", "new_cases", "new_deaths", "total_cases", "total_deaths",
+    ),
     keys: Sequence[str] = ("location_key", "obs_date"),
     order_col: str = "reported_at",
     partition: Column | None = None,
@@ -144,7 +146,9 @@ def upsert_reports_stream(
     def merge_one(batch: DataFrame, batch_id: int) -> None:
         if store.exists(table) and store.commit_info(table).get("stream_batch", -1) >= batch_id:
             return
-        merge_batch(store, table, batch, keys, order_col, partition, {"stream_batch": batch_id})
+        merge_batch(
+            store, table, batch, keys, order_col, partition, {"stream_batch": batch_id}, None, revision_tie_break(columns)
+        )
         if on_batch_committed is not None:
             on_batch_committed(batch_id)
 
