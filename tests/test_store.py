@@ -132,3 +132,11 @@ def test_partitioned_versions_share_untouched_partitions(spark, work):
     with pytest.raises(ValueError):
         store.create("plain", df)
         store.replace_partitions("plain", df, F.col("m"))
+
+
+def test_work_folder_comes_from_the_session(spark):
+    from tidelake.session import new_work_dir, shared_dir
+
+    root = shared_dir(spark)
+    assert root and new_work_dir(spark, "a").startswith(root + "/a-")
+    assert new_work_dir(spark, "a") != new_work_dir(spark, "a")

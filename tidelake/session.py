@@ -45,8 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tidelake-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
