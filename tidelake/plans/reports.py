@@ -12,7 +12,9 @@ and sets the smaller cluster apart as anomalies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import strict_iso_date
@@ -42,15 +44,19 @@ def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_work_dir(spark, label))
 
 
-def wide_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Countries ⋈ case reports ⋈ vaccination records, exact keys, nothing deduplicated."""
-    return denormalize(
-        read_table(spark, folder, "country_info"),
-        read_table(spark, folder, "case_reports"),
-        read_table(spark, folder, "vaccination_reports"),
-        COUNTRY_KEYS,
-        REPORT_KEYS,
-    )
+def wide_reports(spark: SparkSession, folder: str, dates: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Countries ⋈ case reports ⋈ vaccination records, exact keys, nothing deduplicated.
+
+    ``dates`` (a predicate on a DATE column) keeps only report dates it accepts; it is
+    applied to both fact tables before the join, where the vaccination side's filter
+    reaches the Parquet scan.
+    """
+    cases = read_table(spark, folder, "case_reports")
+    vaccinations = read_table(spark, folder, "vaccination_reports")
+    if dates is not None:
+        cases = cases.where(dates(strict_iso_date(F.col("date"))))
+        vaccinations = vaccinations.where(dates(F.col("date")))
+    return denormalize(read_table(spark, folder, "country_info"), cases, vaccinations, COUNTRY_KEYS, REPORT_KEYS)
 
 
 def _stored_wide(spark: SparkSession, folder: str, store: TableStore, name: str = "wide_reports") -> DataFrame:
@@ -204,9 +210,9 @@ def curate_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("location_key", "date", "iso_code", "total_cases", "total_vaccinations", "split")
 
 
-def _filled_wide(spark: SparkSession, folder: str) -> DataFrame:
+def _filled_wide(spark: SparkSession, folder: str, dates: Callable[[Column], Column] | None = None) -> DataFrame:
     """The filled wide table as a plan; clustering caches only its feature columns."""
-    return fill_numeric_nulls(wide_reports(spark, folder))
+    return fill_numeric_nulls(wide_reports(spark, folder, dates))
 
 
 def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,9 +226,9 @@ def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_fitted_centres(spark: SparkSession, folder: str, cutoff: str = "2022-01-01") -> DataFrame:
     """Centres fitted on rows before ``cutoff``; rows from ``cutoff`` on get the nearest centre's rank."""
-    filled = _filled_wide(spark, folder)
-    older = filled.where(F.col("date") < F.lit(cutoff).cast("date"))
-    newer = filled.where(F.col("date") >= F.lit(cutoff).cast("date"))
+    edge = F.lit(cutoff).cast("date")
+    older = _filled_wide(spark, folder, lambda d: d < edge)
+    newer = _filled_wide(spark, folder, lambda d: d >= edge)
     clusters = fit_clusters(
         older, jobs.CURATION_FEATURES, k=2, seed=CURATION_SEED, tie_features=jobs.CURATION_TIE_FEATURES
     )
