@@ -6,8 +6,9 @@ Values come from a hash of (seed, column name, row id) instead of a random
 stream, so a row's values do not depend on the partition count or on the other
 columns: replacing one column of a spec leaves the others unchanged.
 
-``h(seed, name, id, salt)`` is the first 8 hex digits of
-``md5('<seed>:<name>:<id>[:<salt>]')`` read as an unsigned 32-bit number.
+``h(seed, name, id)`` is the first 8 hex digits of ``md5('<seed>:<name>:<id>')`` read
+as an unsigned 32-bit number. A string cell takes character ``p`` from hex digits
+``3p+1 .. 3p+3`` of ``sha256('<seed>:<name>:<id>')``, so one digest serves the cell.
 """
 
 from __future__ import annotations
@@ -60,11 +61,17 @@ def enum_value(prefix: str, size: int = ENUM_SIZE) -> ColumnFn:
 
 
 def alphanumeric(length: int = STRING_LENGTH) -> ColumnFn:
-    """``length`` characters from :data:`ALPHANUMERIC`, each from its own hash."""
+    """``length`` (at most 21) characters from :data:`ALPHANUMERIC`, three hex digits of one
+    SHA-256 digest per character."""
+    if length > 21:
+        raise ValueError("at most 21 characters per digest")
 
     def make(row_id: Column, seed: int, name: str) -> Column:
+        digest = F.sha2(F.concat(F.lit(f"{seed}:{name}:"), row_id.cast("string")), 256)
         chars = [
-            F.substring(F.lit(ALPHANUMERIC), (cell_hash(seed, name, row_id, str(p)) % 62 + 1).cast("int"), 1)
+            F.substring(
+                F.lit(ALPHANUMERIC), (F.conv(F.substring(digest, 3 * p + 1, 3), 16, 10).cast("int") % 62 + 1), 1
+            )
             for p in range(length)
         ]
         return F.concat(*chars)
