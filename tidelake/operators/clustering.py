@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -74,11 +75,11 @@ def assemble_features(df: DataFrame, columns: Sequence[str], out_col: str = "fea
     return VectorAssembler(inputCols=list(columns), outputCol=out_col, handleInvalid="error").transform(df)
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest of ``centres`` as an expression; null when there are none."""
     if not centres:
         return F.lit(None).cast("int")
-    x = [F.col(f"`{f}`").cast("double") for f in features]
+    x = [(F.col(f"`{f}`") if isinstance(f, str) else f).cast("double") for f in features]
     dists = [
         sum(((xj - F.lit(float(cj))) * (xj - F.lit(float(cj))) for xj, cj in zip(x, c)), F.lit(0.0)) for c in centres
     ]
@@ -88,17 +89,17 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def _group_stats(feats: DataFrame, names: Sequence[str], centres):
+def _group_stats(xs: DataFrame, coords: Sequence[Column], centres):
     """Centres that attract rows, with their group sizes and feature means (one aggregation)."""
     rows = (
-        feats.groupBy(nearest_centre(names, centres).alias("_c"))
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(f"`{n}`")).alias(f"_m{i}") for i, n in enumerate(names)])
+        xs.groupBy(nearest_centre(coords, centres).alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(coords)])
         .collect()
     )
     by_index = {r["_c"]: r for r in rows}
     kept = sorted(by_index)
     sizes = [int(by_index[c]["_n"]) for c in kept]
-    means = [tuple(float(by_index[c][f"_m{i}"]) for i in range(len(names))) for c in kept]
+    means = [tuple(float(by_index[c][f"_m{i}"]) for i in range(len(coords))) for c in kept]
     return [centres[c] for c in kept], sizes, means
 
 
@@ -128,11 +129,15 @@ def fit_clusters(
     features = list(features)
     names = [f"_x{i}" for i in range(len(features))]
     feats = df.select(*[F.col(f"`{f}`").cast("double").alias(n) for f, n in zip(features, names)])
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    # One cached copy of the features, as the vector column MLlib reads; the exact
+    # refinement passes read the same cached vectors element by element.
+    vec = assemble_features(feats, names, "_tidelake_vec").select("_tidelake_vec")
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    arr = vector_to_array(F.col("_tidelake_vec"))
+    coords = [arr[i] for i in range(len(features))]
     try:
-        if feats.isEmpty():
+        if vec.isEmpty():
             return Clusters(tuple(features), (), (), ())
-        vec = assemble_features(feats, names, "_tidelake_vec")
         model = KMeans(
             k=k,
             maxIter=max_iter,
@@ -143,13 +148,13 @@ def fit_clusters(
         ).fit(vec)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
         iterations = model.summary.numIter if model.hasSummary else 0
-        kept, sizes, means = _group_stats(feats, names, centres)
+        kept, sizes, means = _group_stats(vec, coords, centres)
         for _ in range(max(1, max_iter - iterations)):
             if _close(means, kept):
                 break
-            kept, sizes, means = _group_stats(feats, names, means)
+            kept, sizes, means = _group_stats(vec, coords, means)
     finally:
-        feats.unpersist()
+        vec.unpersist()
 
     order_features = list(tie_features) if tie_features else features
     idx = [features.index(f) for f in order_features]
