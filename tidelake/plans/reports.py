@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import strict_iso_date
 from tidelake.functions.joins import bounded_broadcast
 from tidelake.operators.cleaning import (
+    LATEST_CASE_COLUMNS as CASE_COLUMNS,
     dedupe_dimension,
     fill_numeric_nulls,
     latest_case_revision,
+    latest_per_key,
     latest_vaccination_record,
+    revision_tie_break,
     validate_reports,
 )
 from tidelake.operators.clustering import ANOMALY, CURATED, fit_clusters
@@ -307,11 +310,13 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
     """
     cases = read_table(spark, folder, "case_reports")
     dated = cases.withColumn("obs_date", strict_iso_date(F.col("date"))).where(F.col("obs_date").isNotNull())
-    first = (
-        dated.groupBy("location_key", "obs_date")
-        .agg(F.min_by(F.struct("iso_code", "new_cases", "total_cases"), F.col("reported_at")).alias("r"))
-        .select("location_key", "obs_date", "r.*")
-    )
+    # First publication per (location, date); tied timestamps ordered as for revisions.
+    earliest_first = -F.unix_micros(F.col("reported_at").cast("timestamp"))
+    first = latest_per_key(
+        dated.select("location_key", "obs_date", "reported_at", "iso_code", "new_cases", "new_deaths", "total_cases", "total_deaths"),
+        ["location_key", "obs_date"],
+        [earliest_first, *revision_tie_break(CASE_COLUMNS)],
+    ).select("location_key", "obs_date", "iso_code", "new_cases", "total_cases")
     first = first.withColumn("_month", F.date_trunc("month", F.col("obs_date")))
     checked = running_checks(first, "location_key", "obs_date", "total_cases", "new_cases", "_month")
     case_flags = checked.select(
@@ -490,3 +495,38 @@ FROM cases c
 JOIN vacc v ON c.location_key = v.location_key AND c.obs_date = v.date
 JOIN countries k ON c.iso_code = k.iso_code
 """
+
+_FIRST_ORDER = _REVISION_ORDER.replace("r.reported_at DESC", "r.reported_at ASC", 1)
+
+# Locations whose running totals disagree with their daily counts or drop over time.
+CONSISTENCY_REPORT_SQL = f"""
+WITH first_pub AS (
+  SELECT * FROM (
+    SELECT r.location_key, {_OBS_DATE} AS obs_date, r.iso_code, r.new_cases, r.total_cases,
+           row_number() OVER (PARTITION BY r.location_key, {_OBS_DATE} ORDER BY {_FIRST_ORDER}) AS rn
+    FROM case_reports r) t
+  WHERE rn = 1 AND obs_date IS NOT NULL
+), case_flags AS (
+  SELECT 'case_reports' AS source, location_key, iso_code, 'total_cases' AS measure, obs_date,
+         coalesce(total_cases IS NOT NULL AND total_cases <> sum(coalesce(new_cases, 0)) OVER w, false) AS mismatch,
+         coalesce(total_cases < max(total_cases) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dropped
+  FROM first_pub
+  WINDOW w AS (PARTITION BY location_key ORDER BY obs_date)
+), vacc AS ({LATEST_VACCINATIONS_SQL}),
+vacc_long AS (
+  SELECT location_key, iso_code, date, 'total_vaccinations' AS measure, total_vaccinations AS v FROM vacc
+  UNION ALL SELECT location_key, iso_code, date, 'people_vaccinated', people_vaccinated FROM vacc
+  UNION ALL SELECT location_key, iso_code, date, 'people_fully_vaccinated', people_fully_vaccinated FROM vacc
+  UNION ALL SELECT location_key, iso_code, date, 'total_boosters', total_boosters FROM vacc
+), vacc_flags AS (
+  SELECT 'vaccination_reports' AS source, location_key, iso_code, measure, date AS obs_date, false AS mismatch,
+         coalesce(v < max(v) OVER (PARTITION BY location_key, measure ORDER BY date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dropped
+  FROM vacc_long WHERE v IS NOT NULL
+), flags AS (SELECT * FROM case_flags UNION ALL SELECT * FROM vacc_flags)
+SELECT source, location_key, iso_code, measure, count(*) AS n_days, count(*) FILTER (WHERE mismatch) AS n_mismatch,
+       count(*) FILTER (WHERE dropped) AS n_drops, min(obs_date) FILTER (WHERE mismatch OR dropped) AS first_problem_date
+FROM flags
+GROUP BY source, location_key, iso_code, measure
+HAVING count(*) FILTER (WHERE mismatch) > 0 OR count(*) FILTER (WHERE dropped) > 0
+"""
