@@ -61,3 +61,21 @@ def test_integer_keys_of_different_width_align(spark):
     a = spark.createDataFrame([(1, "x")], "k INT, a STRING")
     b = spark.createDataFrame([(1, "y")], "k BIGINT, b STRING")
     assert align_key_types(a, b, ["k"]).schema["k"].dataType.simpleString() == "bigint"
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from tidelake.functions.joins import bounded_broadcast
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(5)], "k INT, v STRING")
+    fact = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan(dim):
+        return fact.join(dim, "k")._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(bounded_broadcast(small))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(small, max_rows=4))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(small, max_bytes=50))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

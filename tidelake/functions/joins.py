@@ -7,19 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever shipped whole to every task.
+# Largest dimension ever shipped whole to every task: rows, and bytes of its rows as JSON text.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``df`` marked for broadcast only when it has at most ``max_rows`` rows whose
+    JSON text totals at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big
-    input; above the bound the join falls back to a shuffle join (and AQE may
-    still pick a broadcast at run time from real sizes).
+    The row check reads at most ``max_rows + 1`` rows, so it stays cheap on a big
+    input; the byte check runs only on an input already known to be that small.
+    Above either bound the join stays a shuffle join (AQE may still pick a
+    broadcast at run time from measured sizes).
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n > max_rows:
+        return df
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b")).first()
+    return F.broadcast(df) if (size["b"] or 0) <= max_bytes else df
 
 
 def check_no_clash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
