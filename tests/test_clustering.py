@@ -71,3 +71,9 @@ def test_assemble_and_split_helpers(spark):
     curated, anomalies = split_anomalies(clusters.assign(df))
     assert curated.count() == 360 and anomalies.count() == 40
     assert curated.columns == df.columns
+
+
+def test_string_features_are_rejected(spark):
+    df = spark.createDataFrame([("1.0", 2.0), ("3.0", 4.0)], "x STRING, y DOUBLE")
+    with pytest.raises(TypeError, match="x"):
+        fit_clusters(df, ["x", "y"], k=2, seed=1)

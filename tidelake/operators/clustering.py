@@ -28,7 +28,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, NumericType, StructField, StructType
 
 CURATED = "curated"
 ANOMALY = "anomaly"
@@ -127,6 +127,9 @@ def fit_clusters(
     if k < 1:
         raise ValueError("k must be at least 1")
     features = list(features)
+    not_numeric = [f for f in features if not isinstance(df.schema[f].dataType, NumericType)]
+    if not_numeric:
+        raise TypeError(f"k-means features must be numeric columns: {not_numeric}")
     names = [f"_x{i}" for i in range(len(features))]
     feats = df.select(*[F.col(f"`{f}`").cast("double").alias(n) for f, n in zip(features, names)])
     # One cached copy of the features, as the vector column MLlib reads; the exact
