@@ -38,14 +38,17 @@ def _half_keys(line: Column) -> Column:
 def _block_keys(line: Column) -> Column:
     """Hashes of a line without one block, for the blocks of its length and of one character more."""
 
-    def without(longer: int, block: Column) -> Column:
+    def without_each(longer: int) -> Column:
         size = F.length(line) + longer
-        before = F.floor(block * size / BLOCKS).cast("int")
-        after = (size - F.floor((block + 1) * size / BLOCKS)).cast("int")
-        return F.xxhash64(size, block, F.left(line, before), F.right(line, after))
 
-    blocks = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
-    return F.concat(*[F.transform(blocks, lambda block, more=more: without(more, block)) for more in (0, 1)])
+        def without(block: Column) -> Column:
+            before = F.floor(block * size / BLOCKS).cast("int")
+            after = (size - F.floor((block + 1) * size / BLOCKS)).cast("int")
+            return F.xxhash64(size, block, F.left(line, before), F.right(line, after))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), without)
+
+    return F.concat(without_each(0), without_each(1))
 
 
 def _sharing(lines: DataFrame, keys: Column) -> DataFrame:

@@ -115,7 +115,7 @@ def example_spans(spark: SparkSession, rows: int = 6000, seed: int = 11) -> Data
     hashed = lambda n: F.sha2(F.concat_ws("-", F.lit(seed), F.lit(n), "id"), 256)
     number = lambda n, most: F.pmod(F.xxhash64(F.lit(seed), F.lit(n), "id"), F.lit(most))
     cut = lambda n, least, most: F.substring(hashed(n), F.lit(1), (number(n + 50, most - least + 1) + least).cast("int"))
-    upper = F.upper(F.translate(cut(1, 16, 24), "0189", "QXZW"))
+    upper = F.translate(cut(1, 16, 24), "0123456789abcdef", "AKQZ5XWTLRBC2D7E")
     private = [
         F.concat(F.lit("AKIA"), upper),
         F.concat(F.lit("password="), cut(2, 8, 24)),

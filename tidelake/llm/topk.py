@@ -111,7 +111,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     def results(asked: DataFrame, first: int, last: int) -> DataFrame:
-        left = asked.withColumn("shard", every(first, last))
+        left = asked.toDF(*asked.columns).withColumn("shard", every(first, last))  # columns apart from the candidates'
         right = held.where(F.col("shard").between(first, last)).withColumn("block", every(0, blocks - 1))
         return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(search, FOUND)
 
