@@ -38,14 +38,14 @@ def test_csv_round_trip_keeps_every_value(spark, work):
     df = _tricky(spark)
     sink_csv(df, work)
     sink_csv(df, work)
-    back = scan_csv_schema(spark, work, df.schema)
+    back = scan_csv_schema(spark, work, df.schema, multiLine=True)
     assert rows(back) == rows(df)
 
 
 def test_csv_untyped_reads_text_and_nulls(spark, work):
     df = _tricky(spark)
     sink_csv(df, work)
-    back = scan_csv_untyped(spark, work)
+    back = scan_csv_untyped(spark, work, multiLine=True)
     assert back.columns == ["id", "name", "note", "at", "x"]
     assert all(f.dataType.simpleString() == "string" for f in back.schema.fields)
     by_id = {r["id"]: r for r in back.collect()}

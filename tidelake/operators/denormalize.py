@@ -63,7 +63,8 @@ def denormalize(
     check_no_clash(dim.drop(*dim_keys), fact_b, fact_keys)
     check_no_clash(fact_a, fact_b, fact_keys)
 
-    joined = bounded_broadcast(dim, broadcast_rows).join(fact_a, dim_keys, "inner").join(fact_b, fact_keys, "inner")
+    # The facts meet first, so the dimension's columns stay out of the large shuffle.
+    joined = fact_a.join(fact_b, fact_keys, "inner").join(bounded_broadcast(dim, broadcast_rows), dim_keys, "inner")
     order = (
         fact_keys
         + [c for c in dim.columns if c not in fact_keys]

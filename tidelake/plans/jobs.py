@@ -156,10 +156,13 @@ def curate_table(
 
     Both outputs come from one scan and one partitioned write of the scored rows.
     """
-    df = store.read(source, version)
-    scored, clusters = score(df, features, k, seed, max_iter, tie_features)
-    out = scored.select(*df.columns, "split")
-    versions = store.replace_split(out, "split", {CURATED: curated, ANOMALY: anomalies}, info)
+    filled = fill_numeric_nulls(store.read(source, version))
+    clusters = fit_clusters(filled, features, k=k, seed=seed, max_iter=max_iter, tie_features=tie_features)
+    split = "split"
+    while split in filled.columns:
+        split += "_"
+    out = filled.withColumn(split, F.when(clusters.rank_column() == 0, CURATED).otherwise(ANOMALY))
+    versions = store.replace_split(out, split, {CURATED: curated, ANOMALY: anomalies}, info)
     return Curation(clusters, versions)
 
 

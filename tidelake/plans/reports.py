@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import strict_iso_date
@@ -302,11 +302,11 @@ def anomaly_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Locations whose running totals disagree with their daily counts or drop over time.
 
-    Cases: the first publication of each (location, date) is taken; its total_cases
-    should equal the running sum of new_cases (nulls as 0) and never fall below an
-    earlier total. Vaccinations: the last record per (location, date); each
-    cumulative counter should never fall below an earlier value. One row per
-    (source, location_key, measure) with at least one problem.
+    Cases: of the first publications, the increase of total_cases from one day to the
+    next should equal new_cases; days on which either total or the count is missing
+    prove nothing. Vaccinations: the last record per (location, date). No counter
+    should fall below an earlier value. One row per (source, location_key, measure)
+    with at least one problem.
     """
     cases = read_table(spark, folder, "case_reports")
     dated = cases.withColumn("obs_date", strict_iso_date(F.col("date"))).where(F.col("obs_date").isNotNull())
@@ -317,16 +317,19 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
         ["location_key", "obs_date"],
         [earliest_first, *revision_tie_break(CASE_COLUMNS)],
     ).select("location_key", "obs_date", "iso_code", "new_cases", "total_cases")
-    first = first.withColumn("_month", F.date_trunc("month", F.col("obs_date")))
-    checked = running_checks(first, "location_key", "obs_date", "total_cases", "new_cases", "_month")
-    case_flags = checked.select(
+    # A location has at most one row per day.
+    days = Window.partitionBy("location_key").orderBy("obs_date")
+    day_before = F.lag("obs_date").over(days) == F.date_sub("obs_date", 1)
+    increase = F.when(day_before, F.col("total_cases") - F.lag("total_cases").over(days))
+    highest = F.max("total_cases").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    case_flags = first.select(
         F.lit("case_reports").alias("source"),
         "location_key",
         "iso_code",
         F.lit("total_cases").alias("measure"),
         "obs_date",
-        (F.col("total_cases").isNotNull() & (F.col("total_cases") != F.col("running_daily"))).alias("mismatch"),
-        (F.col("total_cases") < F.col("previous_max_total")).alias("drop"),
+        F.coalesce(increase != F.col("new_cases"), F.lit(False)).alias("mismatch"),
+        F.coalesce(F.col("total_cases") < highest, F.lit(False)).alias("drop"),
     )
 
     vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"))
@@ -360,7 +363,8 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
     )
 
     flags = case_flags.unionByName(vacc_flags)
-    report = flags.groupBy("source", "location_key", "iso_code", "measure").agg(
+    report = flags.groupBy("source", "location_key", "measure").agg(
+        F.min(F.upper(F.trim("iso_code"))).alias("iso_code"),
         F.count(F.lit(1)).alias("n_days"),
         F.count_if(F.col("mismatch")).alias("n_mismatch"),
         F.count_if(F.col("drop")).alias("n_drops"),
@@ -508,7 +512,7 @@ WITH first_pub AS (
   WHERE rn = 1 AND obs_date IS NOT NULL
 ), case_flags AS (
   SELECT 'case_reports' AS source, location_key, iso_code, 'total_cases' AS measure, obs_date,
-         coalesce(total_cases IS NOT NULL AND total_cases <> sum(coalesce(new_cases, 0)) OVER w, false) AS mismatch,
+         coalesce(lag(obs_date) OVER w + 1 = obs_date AND total_cases - lag(total_cases) OVER w <> new_cases, false) AS mismatch,
          coalesce(total_cases < max(total_cases) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dropped
   FROM first_pub
   WINDOW w AS (PARTITION BY location_key ORDER BY obs_date)
@@ -524,9 +528,9 @@ vacc_long AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dropped
   FROM vacc_long WHERE v IS NOT NULL
 ), flags AS (SELECT * FROM case_flags UNION ALL SELECT * FROM vacc_flags)
-SELECT source, location_key, iso_code, measure, count(*) AS n_days, count(*) FILTER (WHERE mismatch) AS n_mismatch,
+SELECT source, location_key, measure, min(upper(trim(iso_code))) AS iso_code, count(*) AS n_days, count(*) FILTER (WHERE mismatch) AS n_mismatch,
        count(*) FILTER (WHERE dropped) AS n_drops, min(obs_date) FILTER (WHERE mismatch OR dropped) AS first_problem_date
 FROM flags
-GROUP BY source, location_key, iso_code, measure
+GROUP BY source, location_key, measure
 HAVING count(*) FILTER (WHERE mismatch) > 0 OR count(*) FILTER (WHERE dropped) > 0
 """

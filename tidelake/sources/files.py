@@ -18,7 +18,6 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS[XXX]"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 CSV_OPTIONS = {
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,45 +42,47 @@ def _csv(spark: SparkSession, **options) -> object:
     return reader
 
 
-def scan_file(spark: SparkSession, uri: str, fmt: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_file(spark: SparkSession, uri: str, fmt: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Reads ``uri`` in the format named at run time (case-insensitive).
 
     CSV gets a header and inferred types, JSON an inferred schema; any other format
-    is passed to Spark as named. A declared ``schema`` skips inference.
+    is passed to Spark as named. A declared ``schema`` skips inference. CSV is read by
+    lines, so a large file is split over tasks; if quoted fields hold line breaks, pass
+    ``multiLine=True``, here or to any ``scan_csv`` function: a file is then one task.
     """
     name = fmt.strip().lower()
     if name == "csv":
-        return scan_csv_inferred(spark, uri) if schema is None else scan_csv_schema(spark, uri, schema)
+        return scan_csv_inferred(spark, uri, **options) if schema is None else scan_csv_schema(spark, uri, schema, **options)
     if name == "json":
         return scan_json(spark, uri, schema)
-    reader = spark.read.format(name)
+    reader = spark.read.format(name).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(uri)
 
 
-def scan_csv_inferred(spark: SparkSession, uri: str) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, uri: str, **options) -> DataFrame:
     """Headed CSV with types inferred from the whole file (an extra pass over it)."""
-    return _csv(spark, header="true", inferSchema="true").load(uri)
+    return _csv(spark, header="true", inferSchema="true", **options).load(uri)
 
 
-def scan_csv_untyped(spark: SparkSession, uri: str) -> DataFrame:
+def scan_csv_untyped(spark: SparkSession, uri: str, **options) -> DataFrame:
     """Headed CSV, every column a string under its header name; empty fields are null."""
-    return _csv(spark, header="true", inferSchema="false").load(uri)
+    return _csv(spark, header="true", inferSchema="false", **options).load(uri)
 
 
-def scan_csv_schema(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
+def scan_csv_schema(spark: SparkSession, uri: str, schema: StructType | str, **options) -> DataFrame:
     """Headed CSV with a declared schema applied by position; header names are ignored.
 
     The file is read once. A field that does not parse becomes null, a short line is
     padded with nulls and extra fields are dropped (PERMISSIVE mode).
     """
-    return _csv(spark, header="true", mode="PERMISSIVE", enforceSchema="true").schema(schema).load(uri)
+    return _csv(spark, header="true", mode="PERMISSIVE", enforceSchema="true", **options).schema(schema).load(uri)
 
 
-def scan_csv_headerless(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
+def scan_csv_headerless(spark: SparkSession, uri: str, schema: StructType | str, **options) -> DataFrame:
     """CSV whose first line is data, named and typed by a declared schema."""
-    return _csv(spark, header="false", mode="PERMISSIVE").schema(schema).load(uri)
+    return _csv(spark, header="false", mode="PERMISSIVE", **options).schema(schema).load(uri)
 
 
 def scan_json_permissive(spark: SparkSession, uri: str, corrupt_column: str = "corrupt_record") -> DataFrame:

@@ -37,7 +37,8 @@ def report_stream(
     spark: SparkSession, landing: str, schema: StructType | str, max_files_per_trigger: int | None = 500
 ) -> DataFrame:
     """The headed CSV files arriving in ``landing`` as a stream, typed by ``schema``."""
-    reader = spark.readStream.format("csv").schema(schema).options(**CSV_READ_OPTIONS).option("header", "true")
+    # Landing files are small and many, so each may be one task and hold quoted line breaks.
+    reader = spark.readStream.format("csv").schema(schema).options(**CSV_READ_OPTIONS, header="true", multiLine="true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
@@ -135,7 +136,7 @@ def upsert_reports_stream(
     """Arriving reports with a valid date merged into ``table``: per (location_key, obs_date)
     the latest publication is kept, and a late, older row never replaces a newer one.
 
-    Each micro-batch commits one table version labelled with its batch id and
+    Each micro-batch commits one table version labelled with its stream and batch id and
     rewrites only the partitions it touches (``partition``, by default the month of
     obs_date). ``on_batch_committed`` is called with the batch id after each commit.
     """
@@ -144,10 +145,14 @@ def upsert_reports_stream(
     stream = stream.select(*columns)
 
     def merge_one(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(table) and store.commit_info(table).get("stream_batch", -1) >= batch_id:
+        # The id that Spark keeps in the checkpoint tells this stream from all others.
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        done = store.latest_label(table, "stream_batch", stream=stream_id)
+        if done is not None and done >= batch_id:
             return
+        labels = {"stream": stream_id, "stream_batch": batch_id}
         merge_batch(
-            store, table, batch, keys, order_col, partition, {"stream_batch": batch_id}, None, revision_tie_break(columns)
+            store, table, batch, keys, order_col, partition, labels, None, revision_tie_break(columns)
         )
         if on_batch_committed is not None:
             on_batch_committed(batch_id)

@@ -38,6 +38,16 @@ _PART = "_part"
 _SCHEMA_ONLY = "_schema"
 
 
+def partition_name(value: str | None) -> str:
+    """A partition value as a folder-safe name: its UTF-8 bytes in hexadecimal, or ``null``."""
+    return "null" if value is None else "x" + value.encode().hex().upper()
+
+
+def _partition_name_column(value: Column) -> Column:
+    text = value.cast("string")
+    return F.when(text.isNull(), "null").otherwise(F.concat(F.lit("x"), F.hex(F.encode(text, "UTF-8"))))
+
+
 class TableExistsError(RuntimeError):
     """A create found the table already there."""
 
@@ -88,6 +98,19 @@ class TableStore:
         text = self._fs.read_text(f"{self.version_path(name, version)}/_commit.json")
         return json.loads(text) if text else {}
 
+    def latest_label(self, name: str, label: str, **others):
+        """``label`` of the newest version that has it and the ``others`` given; None without one."""
+        for version in reversed(self.versions(name)):
+            info = self.commit_info(name, version)
+            if label in info and all(info.get(k) == v for k, v in others.items()):
+                return info[label]
+        return None
+
+    def labels(self, name: str, label: str) -> list:
+        """``label`` of every version that has it."""
+        infos = (self.commit_info(name, version) for version in self.versions(name))
+        return [info[label] for info in infos if label in info]
+
     # ---- reads ----------------------------------------------------------
     def _resolve(self, name: str, version: int | None) -> int:
         committed = self.versions(name)
@@ -114,7 +137,7 @@ class TableStore:
         """Folders of the given partition values in a partitioned version (missing values are skipped)."""
         info = self.commit_info(name, version)
         parts = info.get("partitions", {})
-        return [f"{self.table_path(name)}/{parts[v]}" for v in sorted(values) if v in parts]
+        return [f"{self.table_path(name)}/{parts[p]}" for p in sorted(map(partition_name, values)) if p in parts]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (the latest when None)."""
@@ -192,6 +215,7 @@ class TableStore:
     ) -> dict[str, int]:
         """Writes ``df`` once, partitioned by ``column``, and commits each value's rows as a new
         version of its table (``tables`` maps value -> table name) without ``column``.
+        A row whose value has no table is an error, and nothing is committed.
 
         One scan and one write serve every output table. Values with no rows get an
         empty version with the same columns. Each table's commit is atomic; the set of
@@ -199,14 +223,20 @@ class TableStore:
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         try:
-            df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+            named = df.withColumn(_PART, _partition_name_column(F.col(f"`{column}`"))).drop(column)
+            named.write.mode("errorifexists").partitionBy(_PART).parquet(staging)
         except Exception:
             if self._fs.exists(staging):
                 self._fs.delete(staging)
             raise
+        folders = {f"{_PART}={partition_name(str(value))}": name for value, name in tables.items()}
+        lost = [d for d in self._fs.list_dirs(staging) if d.startswith(f"{_PART}=") and d not in folders]
+        if lost:
+            self._fs.delete(staging)
+            raise ValueError(f"rows whose {column!r} has no table; tables are given for {list(tables)}")
         versions = {}
-        for value, name in tables.items():
-            part = f"{staging}/{column}={value}"
+        for folder, name in folders.items():
+            part = f"{staging}/{folder}"
             if not self._fs.exists(part):
                 df.drop(column).limit(0).write.parquet(part)
             if info:
@@ -246,7 +276,7 @@ class TableStore:
         staging = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
         try:
             # Rebalance: AQE packs small partitions into few files and splits large ones.
-            parted = df.withColumn(_PART, partition.cast("string")).hint("rebalance", _PART)
+            parted = df.withColumn(_PART, _partition_name_column(partition)).hint("rebalance", _PART)
             parted.write.mode("errorifexists").partitionBy(_PART).parquet(staging)
         except Exception:
             if self._fs.exists(staging):
