@@ -136,38 +136,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     is the smallest doc_id in the class (null only if all are null). A text under five
     words is one shingle; null, empty and blank texts form one class.
 
-    Copies are collapsed before texts are compared. Inside a band, texts are compared
-    with the oldest one first, then, where several classes remain, with the oldest of
-    each other class; so a large group of copies never forms all its pairs.
+    Copies are collapsed before texts are compared. Texts with an equal band are compared
+    with the oldest and the newest among them, so a large group never forms all its
+    pairs; two texts at the least similarity meet in six of the bands on average.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
     sketches = stored(rows.mapInPandas(_bands, "id long, digest binary, bands array<long>"), "sketches")
     texts = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = texts.select("digest", "id", F.explode("bands").alias("band"))
-    several = banded.groupBy("band").agg(F.min(F.struct("id", "digest")).alias("oldest"), F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(several, "band").select("band", "id", "digest", "oldest"), "band-members")
-
-    first_pairs = members.select(F.col("digest").alias("a"), F.col("oldest.digest").alias("b")).where("a != b").distinct()
-    first_pairs = stored(first_pairs, "pairs")
-    needed = members.select("digest").distinct()
+    age = F.struct("id", "digest")
+    several = banded.groupBy("band").agg(F.min(age).alias("oldest"), F.max(age).alias("newest")).where("oldest != newest")
+    members = banded.join(several, "band").select("digest", F.explode(F.array("oldest.digest", "newest.digest")).alias("other"))
+    pairs = members.where("digest != other").select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b"))
+    pairs = stored(pairs.distinct(), "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     compared = stored(rows.select("digest", "text").join(needed, "digest", "left_semi").dropDuplicates(["digest"]), "compared-texts")
-    links = stored(_verified(first_pairs, compared, similarity), "links")
-
-    labels = connected_classes(links)
-    labelled = members.join(labels, F.col("digest") == F.col("node"), "left").select(
-        "band", "id", "digest", F.coalesce("label", "digest").alias("label")
-    )
-    leaders = labelled.groupBy("band", "label").agg(F.min(F.struct("id", "digest")).alias("leader"))
-    others = (
-        labelled.alias("m")
-        .join(leaders.alias("l"), F.expr("m.band = l.band and m.label != l.label"))
-        .select(F.greatest("m.digest", "l.leader.digest").alias("a"), F.least("m.digest", "l.leader.digest").alias("b"))
-        .distinct()
-    )
-    tested = first_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _verified(others.join(tested, ["a", "b"], "left_anti"), compared, similarity)
-    labels = connected_classes(links.union(more))
+    labels = connected_classes(_verified(pairs, compared, similarity))
 
     classes = sketches.select("id", "digest").join(labels, F.col("digest") == F.col("node"), "left").withColumn("label", F.coalesce("label", "digest"))
     oldest = classes.groupBy("label").agg(F.min("id").alias("class_id"))
