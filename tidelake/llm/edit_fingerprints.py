@@ -125,11 +125,13 @@ def oldest_alike(prints: DataFrame, least: float = 0.7) -> DataFrame:
     that agree in a share of ``least`` or more count; ``alike_id`` is the smallest such doc_id.
     """
     width = 2 * SAMPLES // BANDS
-    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id"))
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width)))))
-    banded = own.withColumn("band", band)
-    oldest = banded.groupBy("band").agg(F.min(F.struct("own_id", "fingerprint")).alias("oldest"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(oldest, "band").select("fingerprint", F.col("oldest.own_id").alias("alike_id"), F.col("oldest.fingerprint").alias("other"))
-    compared = with_likeness(pairs.where("fingerprint != other").distinct(), "fingerprint", "other", "alike")
+    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id")).withColumn("key", F.xxhash64("fingerprint"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))
+    banded = own.select("own_id", "key", F.explode(bands).alias("band"))  # keys, as fingerprints are long
+    oldest = banded.groupBy("band").agg(F.min(F.struct("own_id", "key")).alias("oldest"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(oldest, "band").select("key", F.col("oldest.key").alias("other_key"), F.col("oldest.own_id").alias("alike_id"))
+    others = own.select(F.col("key").alias("other_key"), F.col("fingerprint").alias("other"))
+    pairs = pairs.where("key != other_key").distinct().join(own.select("key", "fingerprint"), "key").join(others, "other_key")
+    compared = with_likeness(pairs, "fingerprint", "other", "alike")
     best = F.min(F.struct("alike_id", "alike")).alias("best")
     return compared.where(F.col("alike") >= least).groupBy("fingerprint").agg(best).select("fingerprint", "best.*")
