@@ -137,8 +137,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     words is one shingle; null, empty and blank texts form one class.
 
     Copies are collapsed before texts are compared. Texts with an equal band are compared
-    with the oldest and the newest among them, so a large group never forms all its
-    pairs; two texts at the least similarity meet in six of the bands on average.
+    with three of them, so a large group never forms all its pairs: the oldest, the newest
+    and the hub, which meets most texts over all its bands and so lies amid its variants.
+    Two texts at the least similarity meet in six of the bands on average.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
@@ -146,8 +147,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = texts.select("digest", "id", F.explode("bands").alias("band"))
     age = F.struct("id", "digest")
-    several = banded.groupBy("band").agg(F.min(age).alias("oldest"), F.max(age).alias("newest")).where("oldest != newest")
-    members = banded.join(several, "band").select("digest", F.explode(F.array("oldest.digest", "newest.digest")).alias("other"))
+    several = banded.groupBy("band").agg(F.min(age).alias("oldest"), F.max(age).alias("newest"), F.count("*").alias("n")).where("n > 1")
+    met = stored(banded.join(several, "band").select("band", "digest", "oldest", "newest", "n"), "shared-bands")
+    company = met.groupBy("digest").agg(F.sum("n").alias("company"))
+    hubs = met.select("band", "digest").join(company, "digest").groupBy("band").agg(F.max(F.struct("company", "digest")).alias("hub"))
+    centres = F.array("oldest.digest", "newest.digest", "hub.digest")
+    members = met.join(hubs, "band").select("digest", F.explode(centres).alias("other"))
     pairs = members.where("digest != other").select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b"))
     pairs = stored(pairs.distinct(), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
