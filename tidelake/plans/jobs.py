@@ -150,11 +150,13 @@ def curate_table(
     tie_features: Sequence[str] | None = CURATION_TIE_FEATURES,
     version: int | None = None,
     info: dict | None = None,
+    resume: bool = False,
 ) -> Curation:
     """Fills numeric nulls, clusters on ``features`` and stores the largest cluster as ``curated``
     and all others as ``anomalies``; both keep exactly the input columns.
 
-    Both outputs come from one scan and one partitioned write of the scored rows.
+    Both outputs come from one scan and one partitioned write of the scored rows. With
+    ``resume``, an output already stored with the labels ``info`` is kept.
     """
     filled = fill_numeric_nulls(store.read(source, version))
     clusters = fit_clusters(filled, features, k=k, seed=seed, max_iter=max_iter, tie_features=tie_features)
@@ -162,7 +164,7 @@ def curate_table(
     while split in filled.columns:
         split += "_"
     out = filled.withColumn(split, F.when(clusters.rank_column() == 0, CURATED).otherwise(ANOMALY))
-    versions = store.replace_split(out, split, {CURATED: curated, ANOMALY: anomalies}, info)
+    versions = store.replace_split(out, split, {CURATED: curated, ANOMALY: anomalies}, info, resume)
     return Curation(clusters, versions)
 
 

@@ -111,6 +111,14 @@ class TableStore:
         infos = (self.commit_info(name, version) for version in self.versions(name))
         return [info[label] for info in infos if label in info]
 
+    def version_with(self, name: str, info: dict) -> int | None:
+        """The newest version stored with all labels in ``info``; None without one."""
+        for version in reversed(self.versions(name)):
+            stored = self.commit_info(name, version)
+            if all(label in stored and stored[label] == value for label, value in info.items()):
+                return version
+        return None
+
     # ---- reads ----------------------------------------------------------
     def _resolve(self, name: str, version: int | None) -> int:
         committed = self.versions(name)
@@ -211,7 +219,7 @@ class TableStore:
         return self._commit(name, df, info)
 
     def replace_split(
-        self, df: DataFrame, column: str, tables: dict[str, str], info: dict | None = None
+        self, df: DataFrame, column: str, tables: dict[str, str], info: dict | None = None, resume: bool = False
     ) -> dict[str, int]:
         """Writes ``df`` once, partitioned by ``column``, and commits each value's rows as a new
         version of its table (``tables`` maps value -> table name) without ``column``.
@@ -219,7 +227,8 @@ class TableStore:
 
         One scan and one write serve every output table. Values with no rows get an
         empty version with the same columns. Each table's commit is atomic; the set of
-        commits is not, so a caller that needs all-or-nothing records completion itself.
+        commits is not. With ``resume``, a table that already has a version with the labels
+        ``info`` keeps that one, so a write that stopped between two commits can be repeated.
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         try:
@@ -236,6 +245,10 @@ class TableStore:
             raise ValueError(f"rows whose {column!r} has no table; tables are given for {list(tables)}")
         versions = {}
         for folder, name in folders.items():
+            committed = self.version_with(name, info) if resume and info else None
+            if committed is not None:
+                versions[name] = committed
+                continue
             part = f"{staging}/{folder}"
             if not self._fs.exists(part):
                 df.drop(column).limit(0).write.parquet(part)
