@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.joins import bounded_broadcast
 from tidelake.llm.hashing import mix, shingle_hashes
 from tidelake.llm.storage import stored
 
@@ -146,17 +147,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sketches = stored(rows.mapInPandas(_bands, "id long, digest binary, bands array<long>"), "sketches")
     texts = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = texts.select("digest", "id", F.explode("bands").alias("band"))
-    age = F.struct("id", "digest")
-    several = banded.groupBy("band").agg(F.min(age).alias("oldest"), F.max(age).alias("newest"), F.count("*").alias("n")).where("n > 1")
-    met = stored(banded.join(several, "band").select("band", "digest", "oldest", "newest", "n"), "shared-bands")
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(banded.join(crowds, "band"), "shared-bands")
     company = met.groupBy("digest").agg(F.sum("n").alias("company"))
-    hubs = met.select("band", "digest").join(company, "digest").groupBy("band").agg(F.max(F.struct("company", "digest")).alias("hub"))
+    age = F.struct("id", "digest")
+    hub = F.max(F.struct("company", "digest")).alias("hub")
+    hubs = met.join(company, "digest").groupBy("band").agg(F.min(age).alias("oldest"), F.max(age).alias("newest"), hub)
     centres = F.array("oldest.digest", "newest.digest", "hub.digest")
-    members = met.join(hubs, "band").select("digest", F.explode(centres).alias("other"))
+    members = met.select("band", "digest").join(hubs, "band").select("digest", F.explode(centres).alias("other"))
     pairs = members.where("digest != other").select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b"))
     pairs = stored(pairs.distinct(), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    compared = stored(rows.select("digest", "text").join(needed, "digest", "left_semi").dropDuplicates(["digest"]), "compared-texts")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "compared-digests")
+    # Not stored: both sides of the comparison then read one shuffle of the texts.
+    compared = rows.select("digest", "text").join(bounded_broadcast(needed), "digest", "left_semi").dropDuplicates(["digest"])
     labels = connected_classes(_verified(pairs, compared, similarity))
 
     classes = sketches.select("id", "digest").join(labels, F.col("digest") == F.col("node"), "left").withColumn("label", F.coalesce("label", "digest"))
