@@ -12,7 +12,7 @@ and sets the smaller cluster apart as anomalies.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,9 +127,14 @@ def wide_latest_full(spark: SparkSession, folder: str) -> DataFrame:
     Every case and vaccination measure is kept; the vaccination record's own iso_code
     gives way to the case row's.
     """
-    cases = latest_case_revision(read_table(spark, folder, "case_reports")).withColumnRenamed("obs_date", "date")
-    vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"), drop=["source_url"]).drop("iso_code")
-    countries = dedupe_dimension(read_table(spark, folder, "country_info"), "iso_code", "population")
+    cases = latest_case_revision(read_table(spark, folder, "case_reports"))
+    return _wide_latest(cases, read_table(spark, folder, "vaccination_reports"), read_table(spark, folder, "country_info"))
+
+
+def _wide_latest(latest_cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
+    cases = latest_cases.withColumnRenamed("obs_date", "date")
+    vacc = latest_vaccination_record(vaccinations, drop=["source_url"]).drop("iso_code")
+    countries = dedupe_dimension(countries, "iso_code", "population")
     facts = cases.join(vacc, ["location_key", "date"], "inner")
     dims = bounded_broadcast(countries.select("iso_code", "continent", "population"))
     joined = facts.join(dims, "iso_code", "inner")
@@ -213,6 +218,51 @@ def curate_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("location_key", "date", "iso_code", "total_cases", "total_vaccinations", "split")
 
 
+def split_moves(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per country of ``now``, the rows that both splits hold and those that changed sides.
+
+    Both tables have location_key, date, iso_code and split, one row per location and date.
+    """
+    earlier = before.select("location_key", "date", F.col("split").alias("_before"))
+    changed = F.col("split") != F.col("_before")
+    return now.join(earlier, ["location_key", "date"]).groupBy("iso_code").agg(
+        F.count("*").alias("n_compared"),
+        F.count_if(changed & (F.col("split") == ANOMALY)).alias("n_to_anomaly"),
+        F.count_if(changed & (F.col("split") == CURATED)).alias("n_to_curated"),
+    )
+
+
+def curation_drift_report(
+    spark: SparkSession, folder: str, cutoffs: Sequence[str | None] = ("2021-07-01", "2022-01-01", None)
+) -> DataFrame:
+    """How many rows of each country changed sides from one curation to the next.
+
+    The panel is curated as it was known before each of ``cutoffs`` (None: all of it),
+    each time as a new version of the curated and the anomaly table. Of the reports
+    published for a location and date at the same time, the smallest iso_code counts.
+    """
+    store = _store(spark, "curation-drift")
+    countries = read_table(spark, folder, "country_info")
+    report = before = None
+    for cutoff in cutoffs:
+        cases, vaccinations = read_table(spark, folder, "case_reports"), read_table(spark, folder, "vaccination_reports")
+        if cutoff:
+            cases, vaccinations = cases.where(F.col("reported_at") < cutoff), vaccinations.where(F.col("updated_at") < cutoff)
+        dated = cases.withColumn("obs_date", strict_iso_date(F.col("date"))).where("obs_date IS NOT NULL").select(*CASE_COLUMNS)
+        ties = [F.desc("reported_at"), F.asc_nulls_last("iso_code"), *[c.desc() for c in revision_tie_break(CASE_COLUMNS)]]
+        newest = F.row_number().over(Window.partitionBy("location_key", "obs_date").orderBy(*ties))
+        latest = dated.withColumn("_place", newest).where("_place = 1").drop("_place")
+        store.replace("wide_latest_reports", _wide_latest(latest, vaccinations, countries))
+        result = jobs.curate_table(store, "wide_latest_reports", CURATED_TABLE, ANOMALY_TABLE, seed=CURATION_SEED)
+        now = jobs.filled_with_split(store, CURATED_TABLE, ANOMALY_TABLE, result.versions)
+        if before is not None:
+            version = F.lit(result.versions[CURATED_TABLE]).cast("int").alias("version")
+            moves = split_moves(before, now).select(version, "*")
+            report = moves if report is None else report.unionByName(moves)
+        before = now
+    return report
+
+
 def _filled_wide(spark: SparkSession, folder: str, dates: Callable[[Column], Column] | None = None) -> DataFrame:
     """The filled wide table as a plan; clustering caches only its feature columns."""
     return fill_numeric_nulls(wide_reports(spark, folder, dates))
