@@ -8,7 +8,14 @@ from tidelake.llm.edit_fingerprints import fingerprint, fingerprint_texts, liken
 from tidelake.llm.language import fit_language_model, identify_language
 from tidelake.llm.line_dedup import remove_repeated_lines
 from tidelake.llm.mixing import entropy, find_exponent, mix_sources, most_repeated, temperature_weights
-from tidelake.llm.near_duplicates import keep_one_per_class, near_duplicate_classes, prob_min_hash, probability_jaccard
+from tidelake.llm.near_duplicates import (
+    keep_one_per_class,
+    least_distances,
+    near_duplicate_classes,
+    prob_min_hash,
+    probability_jaccard,
+    weighted_shingles,
+)
 from tidelake.llm.quality import fit_quality_model, score_quality
 
 LINE = "The harbour opens at nine in summer."
@@ -73,6 +80,36 @@ def test_near_duplicates_share_a_class(docs):
     assert near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_links_between_any_texts_of_a_crowd_join_classes(docs, monkeypatch):
+    monkeypatch.setattr("tidelake.llm.near_duplicates.BLOCK_TEXTS", 16)
+    rng = random.Random(3)
+    variants = []
+    for i in range(60):
+        text = words(1, 200)
+        for at in rng.sample(range(200), 3):
+            text[at] = f"changed{i}"
+        variants.append(" ".join(text))
+    sketches = [weighted_shingles(text) for text in variants]
+    expected = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if probability_jaccard(sketches[i], sketches[j]) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs(*enumerate(variants))).collect()}
+    assert [found[i] for i in range(60)] == expected
+
+
+def test_least_distances_bound_the_similarity():
+    rng = np.random.default_rng(2)
+    ids = [np.unique(rng.integers(1, 60, 50, dtype=np.uint64)) for _ in range(20)]
+    sketches = [(x, rng.integers(1, 2 + i % 3, len(x))) for i, x in enumerate(ids)]
+    inverse = 1 / np.array([[probability_jaccard(a, b) for b in sketches] for a in sketches])
+    least = least_distances(sketches, sketches)
+    assert (least <= inverse + 1e-4).all()
+    assert np.allclose(least[::3, ::3], inverse[::3, ::3], atol=1e-4)  # all weights are 1
+
+
 def test_probability_jaccard_and_its_estimate():
     a = (np.arange(1, 61, dtype=np.uint64), np.arange(60) % 3 + 1)
     b = (np.arange(11, 71, dtype=np.uint64), np.arange(60) % 2 + 1)

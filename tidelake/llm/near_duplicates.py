@@ -24,6 +24,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 6
+BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 8192
 
 
 def weighted_shingles(text: str, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +84,38 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (later[common] / x[common] + earlier[common] / y[common])).sum())
 
 
+def least_distances(a: list[tuple[np.ndarray, np.ndarray]], b: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``a`` with each of ``b``, a lower bound of 1 / probability Jaccard similarity.
+
+    Let common shingles hold the share P of the weight of one text and Q of the other. Then
+    1 / P + 1 / Q - 1 is never above the inverse similarity, and equals it if all weights are 1:
+    with p and q the shares of a common shingle, its summand is at most 1 / (1 / p + (1 - Q) / q),
+    which is concave in (p, q), so that the sum is at most its value at (P, Q).
+    """
+    common = np.intersect1d(np.concatenate([s for s, _ in a]), np.concatenate([s for s, _ in b]))
+    sides = []
+    for texts in (a, b):
+        shingles = np.concatenate([s for s, _ in texts])
+        shares = np.concatenate([w / w.sum() for _, w in texts])
+        row = np.repeat(np.arange(len(texts)), [len(s) for s, _ in texts])
+        column = np.searchsorted(common, shingles)
+        found = np.flatnonzero(np.append(common, np.uint64(0))[column] == shingles)
+        found = found[column[found] < len(common)]
+        found = found[np.argsort(column[found], kind="stable")]
+        sides.append((row[found], column[found], shares[found]))
+    in_a, in_b = np.zeros((2, len(a), len(b)), dtype=np.float32)
+    for at in range(0, len(common), BLOCK_SHINGLES):
+        width = min(BLOCK_SHINGLES, len(common) - at)
+        x, y = (np.zeros((len(texts), width), dtype=np.float32) for texts in (a, b))
+        for dense, (row, column, shares) in zip((x, y), sides, strict=True):
+            part = slice(*np.searchsorted(column, [at, at + width]))
+            dense[row[part], column[part] - at] = shares[part]
+        in_a += x @ (y > 0).astype(np.float32).T
+        in_b += (x > 0).astype(np.float32) @ y.T
+    with np.errstate(divide="ignore"):
+        return 1 / in_a + 1 / in_b - 1
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     salt = np.arange(1, BANDS + 1, dtype=np.uint64)
     for batch in batches:
@@ -128,6 +162,54 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``texts`` with the label of their digest; a text without links is its own label."""
+    return texts.join(labels, F.col("digest") == F.col("node"), "left").withColumn("label", F.coalesce("label", "digest")).drop("node")
+
+
+def _links_between_classes(met: DataFrame, labels: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b: labels) between texts that share a band but no class yet.
+
+    ``met`` holds band and digest. All texts of such a band are compared, in blocks of about
+    ``BLOCK_TEXTS``: each pair of blocks is a group of its own, so a crowded band is spread
+    over tasks. Bands with the same texts are compared once. Up to three texts have all been
+    compared with each other when each has met the oldest and the newest.
+    """
+    members = stored(_labelled(met.select("band", "digest"), labels), "labelled-bands")
+    divided = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.bit_xor(F.xxhash64("digest")).alias("texts")
+    )
+    divided = divided.where("n > 3 and low != high").dropDuplicates(["n", "texts"])
+    blocks = divided.select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = stored(
+        placed.select("digest", "label", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own"), "text-blocks"
+    )
+    needed = bounded_broadcast(placed.select("digest").distinct())
+    texts = rows.select("digest", "text").join(needed, "digest", "left_semi").dropDuplicates(["digest"])
+
+    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        _, i, j = key
+        nothing = (np.zeros(1, dtype=np.uint64), np.ones(1))
+        sketches = [found if len(found[0]) else nothing for found in map(weighted_shingles, block["text"])]
+        own, names = block["own"].to_numpy(), block["label"].to_numpy()
+        codes, _ = pd.factorize(block["label"])
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        links = []
+        if len(left) and len(right) and codes.any():
+            least = least_distances([sketches[k] for k in left], [sketches[k] for k in right])
+            # Single precision: the exact similarity decides what lies close to the bound.
+            near = (least <= 1 / similarity + 1e-3) & (codes[left][:, None] != codes[right])
+            for x, y in zip(*(side[at] for side, at in zip((left, right), np.nonzero(near), strict=True)), strict=True):
+                if codes[x] != codes[y] and probability_jaccard(sketches[x], sketches[y]) >= similarity:
+                    links.append((names[x], names[y]))
+                    codes[codes == codes[y]] = codes[x]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return placed.join(texts, "digest").groupBy("band", "i", "j").applyInPandas(compare, "a binary, b binary")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, and digests of the text
     and of the class (the smallest of its texts; unique even where doc_ids repeat).
@@ -137,10 +219,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     is the smallest doc_id in the class (null only if all are null). A text under five
     words is one shingle; null, empty and blank texts form one class.
 
-    Copies are collapsed before texts are compared. Texts with an equal band are compared
-    with three of them, so a large group never forms all its pairs: the oldest, the newest
-    and the hub, which meets most texts over all its bands and so lies amid its variants.
-    Two texts at the least similarity meet in six of the bands on average.
+    Copies are collapsed before texts are compared. Texts with an equal band are first compared
+    with three of them, which joins most: the oldest, the newest and the hub, which meets most
+    texts over all its bands and so lies amid its variants. Then all texts of a band that still
+    lie in different classes are compared. Two texts at the least similarity meet in six of the
+    bands on average.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
@@ -162,7 +245,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     compared = rows.select("digest", "text").join(bounded_broadcast(needed), "digest", "left_semi").dropDuplicates(["digest"])
     labels = connected_classes(_verified(pairs, compared, similarity))
 
-    classes = sketches.select("id", "digest").join(labels, F.col("digest") == F.col("node"), "left").withColumn("label", F.coalesce("label", "digest"))
+    joined = connected_classes(_links_between_classes(met, labels, rows, similarity)).select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    classes = _labelled(sketches.select("id", "digest"), labels).join(joined, "label", "left").withColumn("label", F.coalesce("joined", "label"))
     oldest = classes.groupBy("label").agg(F.min("id").alias("class_id"))
     return classes.join(oldest, "label").select(
         F.col("id").alias("doc_id"), "class_id", "digest", F.col("label").alias("class_digest")
