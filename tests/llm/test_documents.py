@@ -153,6 +153,23 @@ def test_fingerprints_follow_edits(docs):
     assert with_likeness(prints, "fingerprint", "fingerprint", "same").where("same = 1").count() == 5
 
 
+def test_oldest_alike_matches_brute_force(docs):
+    rng = np.random.default_rng(4)
+    base = rng.integers(1, 252, 128, dtype=np.uint8)
+    prints = []
+    for _ in range(300):
+        changed = base.copy()
+        at = rng.choice(128, rng.integers(10, 35), replace=False)
+        changed[at] = rng.integers(1, 252, len(at))
+        prints.append(changed)
+    expected = {}
+    for i, own in enumerate(prints):
+        alike = [(j, float((own == old).mean())) for j, old in enumerate(prints[:i]) if (own == old).mean() >= 0.7]
+        expected |= {own.tobytes().hex(): alike[0]} if alike else {}
+    table = docs(*[(i, own.tobytes().hex()) for i, own in enumerate(prints)]).select("doc_id", "text").toDF("doc_id", "fingerprint")
+    assert {r["fingerprint"]: (r["alike_id"], r["alike"]) for r in oldest_alike(table).collect()} == expected
+
+
 def test_mixing_reaches_its_target(docs):
     shares = [0.7, 0.2, 0.1]
     weights = temperature_weights(shares, find_exponent(shares, max_passes=3))

@@ -10,17 +10,17 @@ samples ``SAMPLES`` steps, the same ones for texts of about the same length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.hashing import mix
+from tidelake.llm.storage import stored
 
 SAMPLES = 128
-BANDS = 16
+PAIRS = 1 << 18  # compared at a time
 PERIOD = 256  # the shared bits repeat after so many steps
 SYMBOLS = 251
 
@@ -117,21 +117,75 @@ def with_likeness(rows: DataFrame, a: str, b: str, name: str) -> DataFrame:
     return rows.withColumn(name, equal / F.lit(float(SAMPLES)))
 
 
+def first_alike(prints: np.ndarray, rows: np.ndarray, among: np.ndarray, least: float) -> np.ndarray:
+    """For each of ``rows``, the first of ``among`` that comes before it, has an equal band and
+    agrees in a share of ``least`` of its samples or more; the row itself if there is none.
+
+    ``prints`` holds a fingerprint per row, ``rows`` and ``among`` ascending row numbers. The
+    members of a band are tried in order until one is alike, or none is left that would come
+    before the one found so far.
+    """
+    best = rows.astype(np.uint64)
+    bands = np.ascontiguousarray(prints).view(np.uint32)  # of four samples each
+    bands = bands.astype(np.uint64) << np.uint64(32)  # leaves room for the row number
+    for band in bands.T:
+        members = np.sort(band[among] | among.astype(np.uint64))
+        at = np.searchsorted(members, band[rows])
+        left, take = np.arange(len(rows)), 1
+        while True:
+            count = np.minimum(np.searchsorted(members, band[rows[left]] | best[left]) - at[left], take)
+            left, count = left[count > 0], count[count > 0]
+            if not len(left):
+                break
+            one = np.repeat(left, count)
+            step = np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
+            other = members[at[one] + step] & np.uint64(0xFFFFFFFF)
+            same = _equal_samples(prints[rows[one]], prints[other.astype(np.int64)])
+            alike = same / SAMPLES >= least
+            np.minimum.at(best, one[alike], other[alike])
+            at[left] += count
+            take = max(1, min(8 * take, PAIRS // len(left)))
+    return best.astype(np.int64)
+
+
+def _equal_samples(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many samples each row of ``a`` equals that of ``b``; eight counts are added in one word."""
+    sums = (a == b).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    return (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
 def oldest_alike(prints: DataFrame, least: float = 0.7) -> DataFrame:
     """For each distinct fingerprint that resembles an older one: fingerprint, alike_id and alike.
 
-    ``prints`` holds doc_id and fingerprint. Fingerprints with an equal band of samples are
-    candidates; each is compared with the oldest in its bands, on all samples, and those
-    that agree in a share of ``least`` or more count; ``alike_id`` is the smallest such doc_id.
+    ``prints`` holds doc_id and fingerprint. Older fingerprints with an equal band of samples
+    are candidates, and those that agree in a share of ``least`` or more of all samples count;
+    ``alike_id`` is the smallest such doc_id. Two that agree in 0.7 of their samples lack an
+    equal band in about 2 of 10,000 cases. Blocks of fingerprints are compared pair by pair,
+    so a band that many share is spread over tasks.
     """
-    width = 2 * SAMPLES // BANDS
-    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id")).withColumn("key", F.xxhash64("fingerprint"))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))
-    banded = own.select("own_id", "key", F.explode(bands).alias("band"))  # keys, as fingerprints are long
-    oldest = banded.groupBy("band").agg(F.min(F.struct("own_id", "key")).alias("oldest"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(oldest, "band").select("key", F.col("oldest.key").alias("other_key"), F.col("oldest.own_id").alias("alike_id"))
-    others = own.select(F.col("key").alias("other_key"), F.col("fingerprint").alias("other"))
-    pairs = pairs.where("key != other_key").distinct().join(own.select("key", "fingerprint"), "key").join(others, "other_key")
-    compared = with_likeness(pairs, "fingerprint", "other", "alike")
+    own = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id")), "distinct-fingerprints")
+    blocks = math.ceil(math.sqrt(own.count()) / 100) or 1
+    placed = own.select("own_id", F.unhex("fingerprint").alias("print"), F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).cast("int").alias("own"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed = placed.select("own_id", "print", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(key, table):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        age = [("own_id", "ascending"), ("print", "ascending")]
+        table = table.take(pc.sort_indices(table, sort_keys=age, null_placement="at_start"))
+        samples = np.frombuffer(b"".join(table["print"].to_pylist()), dtype=np.uint8).reshape(-1, SAMPLES)
+        i, j = (np.flatnonzero(table["own"].to_numpy() == side.as_py()) for side in key)
+        sides = [(i, j)] if key[0] == key[1] else [(i, j), (j, i)]
+        rows = np.concatenate([one for one, _ in sides])
+        first = np.concatenate([first_alike(samples, *side, least) for side in sides])
+        rows, first = rows[first != rows], first[first != rows]
+        alike = _equal_samples(samples[rows], samples[first]) / SAMPLES
+        found = [table["print"].take(pa.array(rows)), table["own_id"].take(pa.array(first)), pa.array(alike, pa.float64())]
+        return pa.table(found, names=["print", "alike_id", "alike"])
+
+    id_type = dict(own.dtypes)["own_id"]
+    found = placed.groupBy("i", "j").applyInArrow(compare, f"print binary, alike_id {id_type}, alike double")
     best = F.min(F.struct("alike_id", "alike")).alias("best")
-    return compared.where(F.col("alike") >= least).groupBy("fingerprint").agg(best).select("fingerprint", "best.*")
+    return found.groupBy("print").agg(best).select(F.lower(F.hex("print")).alias("fingerprint"), "best.*")
