@@ -50,11 +50,16 @@ def test_repeated_lines_go_and_the_earliest_stays(docs):
         (6, ""),
     )
     out = texts(remove_repeated_lines(table))
-    assert out == {1: f"{LINE}\nOk.", 2: "First of the second text.\nOk.", 4: "Another text altogether, here.", 5: None, 6: ""}
+    assert out == {1: f"{LINE}\nOk.", 2: "First of the second text.", 4: "Another text altogether, here.", 5: None, 6: ""}
     assert remove_repeated_lines(table).columns == table.columns
     assert remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_equal(docs):
+    table = docs((1, "Yes.\n\nNo."), (2, "Yes!\n\n \nNo."), (3, "No."))
+    assert texts(remove_repeated_lines(table)) == {1: "Yes.\n\nNo.", 2: "Yes!\n\n "}
+
+
 def test_near_lines_match_brute_force(docs):
     rng = random.Random(5)
     lines = [" ".join(words(i, 6)) for i in range(30)]

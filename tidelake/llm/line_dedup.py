@@ -99,8 +99,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
 
     The earliest line by (doc_id, text digest, place in the text) stays; later ones that
     equal it or differ by one edit go, within a document too. Lines under ``min_chars``
-    characters always stay: they repeat by chance. A document that loses all its lines
-    goes; one that had no text stays as it is. Rows with equal id and text count as one
+    characters go only if they are equal, as short lines are within one edit by chance;
+    blank lines stay. A document that loses all its lines goes; one that had no text
+    stays as it is. Rows with equal id and text count as one
     document and are treated alike; null ids sort first. Other columns stay unchanged,
     except ``n_chars``, which follows the text if it is there.
     """
@@ -108,9 +109,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")).select(
         "doc", F.col("doc.doc_id").alias("id"), F.unhex(F.md5("doc.text")).alias("digest")
     )
-    placed = rows.select("id", "digest", F.posexplode(F.split("doc.text", LINE_END)).alias("at", "text")).where(F.length("text") >= min_chars)
+    placed = rows.select("id", "digest", F.posexplode(F.split("doc.text", LINE_END)).alias("at", "text")).where(F.col("text").rlike(r"(?U)\S"))
+    halves = F.when(F.length("text") >= min_chars, _half_keys(F.col("text")))  # without them, a line is compared with no other
     lines = stored(
-        placed.select("id", "digest", "at", F.unhex(F.md5("text")).alias("line"), _half_keys(F.col("text")).alias("halves")), "lines"
+        placed.select("id", "digest", "at", F.unhex(F.md5("text")).alias("line"), halves.alias("halves")), "lines"
     )
     known = stored(
         lines.groupBy("line").agg(
