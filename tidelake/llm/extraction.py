@@ -3,7 +3,8 @@
 Pages of a host share a template. Every page scores its containers by the text they
 hold outside links; per host, Spark sums these votes over generalised tag-and-class
 paths; each page is then extracted again at the paths its host agreed on. A page on
-which no agreed path occurs falls back to its own best container.
+which no agreed path occurs falls back to its own best container. The text is taken from
+the whole article around the path, so its heading, introduction and other blocks stay.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ BOILERPLATE = re.compile(
 )
 # Of the paths voted for on a host, those with at least this share of its votes are tried, most votes first.
 PATH_SHARE = 0.05
+# Text directly in the body belongs to the article if it is at least this share of the page's text.
+BODY_SHARE = 0.1
 
 
 class PageText(HTMLParser):
@@ -49,9 +52,11 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int | None, bool]] = []  # tag, container entered, text dropped inside
         self.paths: list[str] = []  # of each container
+        self.tags: list[str] = []
         self.parents: list[int] = []
         self.parts: list[tuple[int, str]] = []  # container, text
         self.votes: dict[int, float] = defaultdict(float)
+        self.own: dict[int, int] = defaultdict(int)  # text directly in a container
         self.here, self.dropping, self.links = -1, 0, 0
         self.feed(html)
         self.close()
@@ -72,6 +77,7 @@ class PageText(HTMLParser):
             step = ".".join([tag, *filter(None, classes)])
             container, parent = len(self.paths), self.here
             self.paths.append(f"{self.paths[parent]}/{step}" if parent >= 0 else step)
+            self.tags.append(tag)
             self.parents.append(parent)
             self.here = container
         self.open.append((tag, container, dropped))
@@ -103,6 +109,7 @@ class PageText(HTMLParser):
         self.parts.append((self.here, data))
         size = 0 if self.links else len(data.strip())
         if size and self.here >= 0:
+            self.own[self.here] += size
             self.votes[self.here] += size
             if self.parents[self.here] >= 0:
                 self.votes[self.parents[self.here]] += size / 2
@@ -114,11 +121,35 @@ class PageText(HTMLParser):
             by_path[self.paths[container]] += score
         return max(by_path.items(), key=lambda item: (item[1], item[0]), default=(None, 0.0))
 
+    def articles_at(self, path: str) -> set[int]:
+        """Containers of the articles that the containers at ``path`` are part of.
+
+        Sections, or the cells of a table, lie together in their nearest common container below
+        the body. An article goes on outwards to its ``article`` element, and to any container
+        that has text of its own.
+        """
+        around = []
+        for container, own in enumerate(self.paths):
+            if own == path:
+                chain = [container]
+                while self.parents[chain[-1]] >= 0:
+                    chain.append(self.parents[chain[-1]])
+                around.append(chain[::-1])
+        common = [same[0] for same in zip(*around, strict=False) if len(set(same)) == 1]
+        if common and self.tags[common[-1]] != "body":
+            around = [common]
+        return {next((c for c in chain if self._is_article(c)), chain[-1]) for chain in around}
+
+    def _is_article(self, container: int) -> bool:
+        least = BODY_SHARE * sum(self.own.values()) if self.tags[container] == "body" else 0
+        return self.tags[container] == "article" or self.own.get(container, 0) > least
+
     def text_at(self, path: str | None) -> str:
-        """Text of all containers at ``path`` in page order; of the whole page without a path."""
+        """Text of the articles at ``path`` in page order; of the whole page without a path."""
+        articles = self.articles_at(path) if path is not None else set()
         inside = [path is None]  # of the container before the first: the page itself
-        for own, parent in zip(self.paths, self.parents, strict=True):
-            inside.append(own == path or inside[parent + 1])
+        for container, parent in enumerate(self.parents):
+            inside.append(container in articles or inside[parent + 1])
         return " ".join("".join(text if inside[container + 1] else " " for container, text in self.parts).split())
 
 
