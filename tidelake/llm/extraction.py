@@ -32,13 +32,20 @@ INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-# Words in a class or id that mark menus, notices, adverts, sidebars and reader comments.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Classes, ids and roles of menus, notices, adverts, sidebars and reader comments: whole names made
+# of these words, also with words for a place or a box. So "has-sidebar" or "article-header" is none.
+COMMENTS = r"comments?|disqus|replies"
+_WORDS = (
+    rf"{COMMENTS}|ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
+    r"subscribe|toolbar|widget"
 )
+_PLACES = (
+    r"area|bar|block|bottom|box|buttons?|container|content|global|inner|items?|left|links?|list|main|mobile|outer|page|"
+    r"panel|posts?|primary|right|secondary|section|site|slot|top|wrap|wrapper|\d+"
+)
+BOILERPLATE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_WORDS})(?:[_-]+(?:{_WORDS}|{_PLACES}))*(?:$|\s)", re.IGNORECASE)
+READER_COMMENTS = re.compile(rf"(?:^|[\s_-])(?:{COMMENTS})(?:$|[\s_-])", re.IGNORECASE)
 # Of the paths voted for on a host, those with at least this share of its votes are tried, most votes first.
 PATH_SHARE = 0.05
 # Text directly in the body belongs to the article if it is at least this share of the page's text.
@@ -48,9 +55,16 @@ BODY_SHARE = 0.1
 class PageText(HTMLParser):
     """Text of a page by container, with everything that is not article text left out."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, kept: frozenset[int] = frozenset()):
+        """``kept`` numbers the elements named like boilerplate that are part of the article."""
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None, bool]] = []  # tag, container entered, text dropped inside
+        self.kept = kept
+        self.named: list[int] = []  # text outside links in each element named like boilerplate
+        self.inside: list[int] = []  # the open ones among them
+        self.comments: set[int] = set()
+        self.furniture, self.size = 0, 0  # open elements that never hold article text; text outside them and links
+        # Tag, container entered, text dropped inside, number if named like boilerplate.
+        self.open: list[tuple[str, int | None, bool, int | None]] = []
         self.paths: list[str] = []  # of each container
         self.tags: list[str] = []
         self.parents: list[int] = []
@@ -70,7 +84,15 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        dropped = tag in DROPPED or bool(names and tag != "body" and BOILERPLATE.search(names))
+        number = None
+        if names and tag != "body" and tag not in DROPPED and BOILERPLATE.search(names):
+            number = len(self.named)
+            self.named.append(0)
+            self.inside.append(number)
+            if READER_COMMENTS.search(names):
+                self.comments.add(number)
+        dropped = tag in DROPPED or (number is not None and number not in self.kept)
+        self.furniture += tag in DROPPED
         container = None
         if tag in CONTAINERS:
             classes = sorted({re.sub(r"\d+", "", c) for n, v in attrs if n == "class" for c in (v or "").split()})
@@ -80,7 +102,7 @@ class PageText(HTMLParser):
             self.tags.append(tag)
             self.parents.append(parent)
             self.here = container
-        self.open.append((tag, container, dropped))
+        self.open.append((tag, container, dropped, number))
         self.dropping += dropped
         self.links += tag == "a"
 
@@ -96,18 +118,25 @@ class PageText(HTMLParser):
                 return
         else:
             return
-        for name, container, dropped in self.open[at:]:
+        for name, container, dropped, number in self.open[at:]:
             self.dropping -= dropped
+            self.furniture -= name in DROPPED
+            if number is not None:
+                self.inside.remove(number)
             self.links -= name == "a"
             if container is not None and self.here >= container:
                 self.here = self.parents[container]
         del self.open[at:]
 
     def handle_data(self, data):
+        size = 0 if self.links else len(data.strip())
+        if not self.furniture:
+            self.size += size
+            for number in self.inside:
+                self.named[number] += size
         if self.dropping:
             return
         self.parts.append((self.here, data))
-        size = 0 if self.links else len(data.strip())
         if size and self.here >= 0:
             self.own[self.here] += size
             self.votes[self.here] += size
@@ -153,9 +182,17 @@ class PageText(HTMLParser):
         return " ".join("".join(text if inside[container + 1] else " " for container, text in self.parts).split())
 
 
+def read_page(html: str) -> PageText:
+    """The page without boilerplate. An element that holds most of the text outside links is
+    none, whatever its name; only reader comments may outweigh an article."""
+    page = PageText(html)
+    kept = frozenset(n for n, size in enumerate(page.named) if 2 * size > page.size and n not in page.comments)
+    return PageText(html, kept) if kept else page
+
+
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, *PageText(html).best_path()) for host, html in zip(batch["host"], batch["html"], strict=True)]
+        rows = [(host, *read_page(html).best_path()) for host, html in zip(batch["host"], batch["html"], strict=True)]
         yield pd.DataFrame(rows, columns=["host", "path", "score"]).dropna(subset=["path"])
 
 
@@ -163,7 +200,7 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
         for html, agreed in zip(batch["html"], batch["paths"], strict=True):
-            page = PageText(html)
+            page = read_page(html)
             there = set(page.paths)
             found = (page.text_at(path) for path in (agreed if agreed is not None else ()) if path in there)
             texts.append(next(filter(None, found), None) or page.text_at(page.best_path()[0]))
