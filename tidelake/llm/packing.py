@@ -28,6 +28,8 @@ from tidelake.llm.storage import stored
 # How byte-level BPE splits a text before merging: contractions, letters, numbers, other
 # signs (each with one leading blank) and white space. Possessive forms avoid backtracking.
 PRE_TOKENS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Has an id of its own, also where it is written out in a text; the rank file does not list it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 RANK_GROUP_ROWS = 200_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -43,7 +45,7 @@ def _encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file (base64 token and id per line), once per Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, sequence_length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -60,7 +62,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence_length: int = 2048,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = array("I", encoding.encode_ordinary(text or "")).tobytes() + end
+                ids = array("I", encoding.encode(text or "", allowed_special="all")).tobytes() + end
                 for at in range(0, len(ids), width):
                     part = ids[at : at + width]
                     rows.append((doc_id, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
