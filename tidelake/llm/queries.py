@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.decontamination import contamination
 from tidelake.llm.extraction import extract_main_text
 from tidelake.llm.language import fit_language_model, identify_language
 from tidelake.llm.line_dedup import remove_repeated_lines
@@ -94,3 +95,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.concat(base, listed("other")), ",").alias("spans"),
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ``benchmark`` passages, and a digest of the items."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
