@@ -14,6 +14,7 @@ from tidelake.llm.near_duplicates import near_duplicate_classes
 from tidelake.llm.packing import pack_documents, vocabulary_file
 from tidelake.llm.personal_data import PATTERNS, example_spans, find_personal_data, fit_span_model
 from tidelake.llm.quality import fit_quality_model, score_quality
+from tidelake.llm.token_alignment import align_tokens, piece_model
 from tidelake.llm.topk import top_inner_products
 from tidelake.session import read_table
 
@@ -110,3 +111,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary correspond in each document."""
+    found = align_tokens(read_table(spark, folder, "documents"), vocabulary_file(), piece_model())
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", groups).drop("groups")
