@@ -68,3 +68,16 @@ def test_curation_leaves_columns_named_like_its_own(spark, work):
     curate_table(store, "wide", "curated", "anomalies", features=["x"], tie_features=None)
     back = store.read("curated").union(store.read("anomalies"))
     assert back.columns == rows.columns and back.exceptAll(rows).isEmpty() and back.count() == 40
+
+
+def test_rows_without_a_batch_id_are_merged_first(spark, work):
+    from pyspark.sql import functions as F
+
+    from tidelake.plans.tables import upsert_batches
+    from tidelake.tables.store import TableStore
+
+    store = TableStore(spark, work)
+    batches = spark.createDataFrame([(None, "a", 1), (None, "b", 1), ("x", "a", 2)], "batch STRING, k STRING, at INT")
+    for written in ([0, 1], []):
+        assert upsert_batches(store, "t", batches, "batch", ["k"], "at", F.col("k")) == written
+    assert sorted(map(tuple, store.read("t").select("k", "at").collect())) == [("a", 2), ("b", 1)]

@@ -137,3 +137,26 @@ def test_catalog_table_is_replaced(spark, work):
     assert spark.sql("SELECT count(*) AS n FROM test_catalog.things WHERE id = 2").first()["n"] == 2
     spark.sql("DROP TABLE test_catalog.things")
     spark.sql("DROP DATABASE test_catalog")
+
+
+def test_ingested_csv_keeps_line_breaks_with_reader_options(spark, work):
+    from tidelake.plans.jobs import ingest_file
+    from tidelake.tables.store import TableStore
+
+    df = _tricky(spark)
+    sink_csv(df, f"{work}/csv")
+    store = TableStore(spark, f"{work}/lake")
+    ingest_file(spark, store, f"{work}/csv", "csv", "notes", df.schema, options={"multiLine": True})
+    assert rows(store.read("notes")) == rows(df)
+
+
+def test_case_notes_with_line_breaks_survive_the_csv_round_trip(spark, work, data_root):
+    from pyspark.sql import functions as F
+
+    from tidelake.plans.tables import csv_roundtrip
+
+    cases = spark.read.parquet(f"{data_root}/sf0.001/case_reports.parquet")
+    # A made-up note for the test.
+    broken = cases.withColumn("notes", F.when(F.col("new_cases") % 3 == 0, "first line\n\n\"second\", line").otherwise(F.col("notes")))
+    broken.write.parquet(f"{work}/case_reports.parquet")
+    assert rows(csv_roundtrip(spark, work)) == rows(broken)

@@ -20,6 +20,7 @@ from tidelake.operators.clustering import ANOMALY, CURATED, Clusters, fit_cluste
 from tidelake.operators.denormalize import denormalize
 from tidelake.operators.upsert import merge_latest
 from tidelake.sinks.documents import sink_documents
+from tidelake.sinks.keyed_documents import replace_documents
 from tidelake.sources.files import scan_file, scan_json_permissive
 from tidelake.sources.jdbc import scan_jdbc, scan_jdbc_partitioned
 from tidelake.tables.store import TableStore
@@ -48,9 +49,13 @@ def ingest_file(
     output: str,
     schema: StructType | str | None = None,
     info: dict | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> int:
-    """Fully refreshes ``output`` from a file in a format named at run time; returns the version."""
-    return store.replace(output, scan_file(spark, uri, fmt, schema), info)
+    """Fully refreshes ``output`` from a file in a format named at run time; returns the version.
+
+    ``options`` go to the reader, such as ``multiLine`` for CSV fields that hold line breaks.
+    """
+    return store.replace(output, scan_file(spark, uri, fmt, schema, **(options or {})), info)
 
 
 def ingest_json_permissive(
@@ -202,9 +207,18 @@ def export_documents(
     fmt: str = "json",
     options: Mapping[str, str] | None = None,
     version: int | None = None,
+    keys: Sequence[str] = (),
 ) -> None:
-    """Appends every row of a stored table version as one document to ``database.collection``."""
-    sink_documents(store.read(source, version), target, database, collection, fmt, options)
+    """Every row of a stored table version becomes one document of ``database.collection``.
+
+    Without ``keys`` the documents are appended. With them, a document replaces the one of
+    the same key, so the export can be repeated.
+    """
+    docs = store.read(source, version)
+    if keys:
+        replace_documents(docs, target, database, collection, keys, fmt, options)
+    else:
+        sink_documents(docs, target, database, collection, fmt, options)
 
 
 def filled_with_split(store: TableStore, curated: str, anomalies: str, versions: Mapping[str, int]) -> DataFrame:

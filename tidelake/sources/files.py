@@ -54,7 +54,7 @@ def scan_file(spark: SparkSession, uri: str, fmt: str, schema: StructType | str
     if name == "csv":
         return scan_csv_inferred(spark, uri, **options) if schema is None else scan_csv_schema(spark, uri, schema, **options)
     if name == "json":
-        return scan_json(spark, uri, schema)
+        return scan_json(spark, uri, schema, **options)
     reader = spark.read.format(name).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -99,16 +99,14 @@ def scan_json_permissive(spark: SparkSession, uri: str, corrupt_column: str = "c
 
 
 def scan_json(
-    spark: SparkSession, uri: str, schema: StructType | str | None = None, corrupt_column: str | None = None
+    spark: SparkSession, uri: str, schema: StructType | str | None = None, corrupt_column: str | None = None, **options
 ) -> DataFrame:
     """Line-delimited JSON; fields in name order with inferred types unless a schema is given.
 
     With ``corrupt_column`` a malformed line keeps its text in that column and nulls
     elsewhere, so good and bad lines can be set apart downstream.
     """
-    reader = spark.read.format("json")
-    for k, v in JSON_OPTIONS.items():
-        reader = reader.option(k, v)
+    reader = spark.read.format("json").options(**{**JSON_OPTIONS, **options})
     if corrupt_column:
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
     if schema is not None:

@@ -61,11 +61,12 @@ class VersionNotFoundError(KeyError):
 
 
 class TableStore:
-    """Named, versioned tables under one root folder."""
+    """Named, versioned tables under one root folder, as Parquet or in another format of Spark's."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
         self._fs = HadoopFS(spark, self.root)
 
     # ---- layout -------------------------------------------------------
@@ -153,17 +154,17 @@ class TableStore:
         return self._read_paths(self.data_paths(name, version))
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
-        first = self.spark.read.parquet(paths[-1])
+        first = self.spark.read.format(self.fmt).load(paths[-1])
         if len(paths) == 1:
             return first
-        return self.spark.read.schema(first.schema).parquet(*paths)
+        return self.spark.read.format(self.fmt).schema(first.schema).load(paths)
 
     def read_partitions(self, name: str, values, schema: StructType, version: int | None = None) -> DataFrame:
         """Rows of the given partition values only (an empty frame of ``schema`` when none exist)."""
         paths = self.partition_paths(name, values, version) if self.exists(name) else []
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.format(self.fmt).schema(schema).load(paths)
 
     def schema(self, name: str, version: int | None = None) -> StructType:
         return self.read(name, version).schema
@@ -191,7 +192,7 @@ class TableStore:
     def _commit(self, name: str, df: DataFrame, info: dict | None, expect_new: bool = False) -> int:
         staging = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
         try:
-            df.write.mode("errorifexists").parquet(staging)
+            df.write.mode("errorifexists").format(self.fmt).save(staging)
         except Exception:
             if self._fs.exists(staging):
                 self._fs.delete(staging)
@@ -233,7 +234,7 @@ class TableStore:
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         try:
             named = df.withColumn(_PART, _partition_name_column(F.col(f"`{column}`"))).drop(column)
-            named.write.mode("errorifexists").partitionBy(_PART).parquet(staging)
+            named.write.mode("errorifexists").partitionBy(_PART).format(self.fmt).save(staging)
         except Exception:
             if self._fs.exists(staging):
                 self._fs.delete(staging)
@@ -251,7 +252,7 @@ class TableStore:
                 continue
             part = f"{staging}/{folder}"
             if not self._fs.exists(part):
-                df.drop(column).limit(0).write.parquet(part)
+                df.drop(column).limit(0).write.format(self.fmt).save(part)
             if info:
                 self._fs.write_text(f"{part}/_commit.json", json.dumps(info, sort_keys=True))
             latest = self.latest_version(name)
@@ -290,7 +291,7 @@ class TableStore:
         try:
             # Rebalance: AQE packs small partitions into few files and splits large ones.
             parted = df.withColumn(_PART, _partition_name_column(partition)).hint("rebalance", _PART)
-            parted.write.mode("errorifexists").partitionBy(_PART).parquet(staging)
+            parted.write.mode("errorifexists").partitionBy(_PART).format(self.fmt).save(staging)
         except Exception:
             if self._fs.exists(staging):
                 self._fs.delete(staging)
@@ -299,7 +300,7 @@ class TableStore:
         prefix = f"{_PART}="
         written = {d[len(prefix):]: f"v{version}/{d}" for d in self._fs.list_dirs(staging) if d.startswith(prefix)}
         if not written and not previous:
-            df.limit(0).write.parquet(f"{staging}/{_SCHEMA_ONLY}")
+            df.limit(0).write.format(self.fmt).save(f"{staging}/{_SCHEMA_ONLY}")
         meta = {**(info or {}), "partitions": {**previous, **written}}
         self._fs.write_text(f"{staging}/_commit.json", json.dumps(meta, sort_keys=True))
         if not self._fs.rename(staging, self.version_path(name, version)):
