@@ -1,9 +1,9 @@
 """Cleaning operators: null filling, report validation and latest-row selection.
 
-Keeping "the latest row per key" is a hash aggregation with ``max_by`` over a
-struct of the whole row, not a window: Spark combines rows map-side before the
-shuffle, so a key that holds a large share of the rows is reduced in every task
-before it reaches one reducer, and no per-key sort is needed.
+Keeping "the latest row per key" is an aggregation with ``max_by`` over a struct of
+the whole row, not a window: Spark combines rows map-side before the shuffle, so a
+key that holds a large share of the rows is reduced in every task before it reaches
+one reducer.
 """
 
 from __future__ import annotations
@@ -72,6 +72,23 @@ def latest_case_revision(cases: DataFrame) -> DataFrame:
     return latest_per_key(dated, ["location_key", "obs_date"], order)
 
 
+def merge_case_revisions(cases: DataFrame, keys: Sequence[str] = ("location_key", "date")) -> DataFrame:
+    """One row per ``keys`` from the latest ``reported_at``, whose tied rows count as one.
+
+    Tied rows give the smallest iso_code and the greatest non-null value of every other
+    column. The result is the same in any order, and merging it again with rows that it
+    already counts changes nothing.
+    """
+    newest = F.coalesce(F.unix_micros(F.col("reported_at").cast("timestamp")), F.lit(-(2**62)))
+    rest = [c for c in cases.columns if c not in (*keys, "reported_at", "iso_code")]
+    merged = cases.withColumn("_at", newest).groupBy(*keys).agg(
+        F.max("reported_at").alias("reported_at"),
+        F.min(F.struct(-F.col("_at"), "iso_code"))["iso_code"].alias("iso_code"),
+        *[F.max(F.struct("_at", c))[c].alias(c) for c in rest],
+    )
+    return merged.select(*cases.columns)
+
+
 def latest_vaccination_record(vaccinations: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """Last updated record per (location_key, date); ties go to the greatest record_id.
 
