@@ -21,7 +21,7 @@ from tidelake.operators.denormalize import denormalize
 from tidelake.operators.upsert import merge_latest
 from tidelake.sinks.documents import sink_documents
 from tidelake.sinks.keyed_documents import replace_documents
-from tidelake.sources.files import scan_file, scan_json_permissive
+from tidelake.sources.files import scan_csv_layouts, scan_file, scan_json_permissive
 from tidelake.sources.jdbc import scan_jdbc, scan_jdbc_partitioned
 from tidelake.tables.store import TableStore
 
@@ -58,6 +58,23 @@ def ingest_file(
     return store.replace(output, scan_file(spark, uri, fmt, schema, **(options or {})), info)
 
 
+def ingest_csv_layouts(
+    spark: SparkSession,
+    store: TableStore,
+    folder: str,
+    output: str,
+    schema: StructType,
+    renamed: Mapping[str, str] | None = None,
+    info: dict | None = None,
+) -> int:
+    """Fully refreshes ``output`` from CSV files whose columns changed over time.
+
+    Every file is read by its own header, line breaks in quoted fields included; columns
+    that it lacks are null. ``renamed`` maps former column names to those of ``schema``.
+    """
+    return store.replace(output, scan_csv_layouts(spark, folder, schema, renamed, multiLine=True), info)
+
+
 def ingest_json_permissive(
     spark: SparkSession,
     store: TableStore,

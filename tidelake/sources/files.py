@@ -9,9 +9,15 @@ Text formats share one timestamp layout with microseconds, so a table written by
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tidelake.tables.fs import HadoopFS
 
 # Timestamp text layouts used on both the writing and the reading side (microseconds kept).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS[XXX]"
@@ -85,6 +91,34 @@ def scan_csv_headerless(spark: SparkSession, uri: str, schema: StructType | str,
     return _csv(spark, header="false", mode="PERMISSIVE", **options).schema(schema).load(uri)
 
 
+def scan_csv_layouts(
+    spark: SparkSession, folder: str, schema: StructType, renamed: Mapping[str, str] | None = None, **options
+) -> DataFrame:
+    """All headed CSV files below ``folder``, each read by its own header, with the columns of ``schema``.
+
+    Files may have their columns in any order, lack some or have further ones, which are
+    ignored. ``renamed`` maps former column names to those of ``schema``. Only one line of
+    each file is read to plan the scan; files with equal headers are then read together.
+    """
+    renamed = renamed or {}
+    fs = HadoopFS(spark, folder)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in fs.files_below(folder):
+        header = next(csv.reader([fs.first_line(path)]), [])
+        if header:
+            layouts.setdefault(tuple(renamed.get(name, name) for name in header), []).append(path)
+    types = {field.name: field.dataType for field in schema}
+    tables = [spark.createDataFrame([], schema)]
+    for names, paths in layouts.items():
+        twice = {name for name in names if name in types and names.count(name) > 1}
+        if twice:
+            raise ValueError(f"columns that occur twice in {paths[0]}: {sorted(twice)}")
+        layout = StructType([StructField(name if name in types else f"_{i}", types.get(name, StringType())) for i, name in enumerate(names)])
+        table = _csv(spark, header="true", mode="PERMISSIVE", enforceSchema="true", **options).schema(layout).load(paths)
+        tables.append(table.select(*[F.col(f"`{f.name}`") if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+    return reduce(DataFrame.union, tables)
+
+
 def scan_json_permissive(spark: SparkSession, uri: str, corrupt_column: str = "corrupt_record") -> DataFrame:
     """Line JSON with an inferred schema where each malformed line keeps its exact text in
     ``corrupt_column`` and has null in every other field; good lines have a null there."""

@@ -14,6 +14,7 @@ class HadoopFS:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._IOUtils = jvm.org.apache.commons.io.IOUtils
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -38,6 +39,25 @@ class HadoopFS:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isFile()]
 
+    def files_below(self, path: str) -> list[str]:
+        """Paths of all files in ``path`` and its sub-folders, without hidden ones, in order."""
+        found, files = [], self._fs.listFiles(self._Path(path), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if not str(file.getName()).startswith(("_", ".")):
+                found.append(str(file))
+        return sorted(found)
+
+    def first_line(self, path: str) -> str:
+        """The first line of a text file in UTF-8; empty for an empty file."""
+        jvm = self._jvm
+        stream = self._fs.open(self._Path(path))
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            return "" if line is None else str(line).removeprefix("\ufeff")
+        finally:
+            stream.close()
+
     def rename(self, src: str, dst: str) -> bool:
         """Atomic on HDFS and local file systems; False when ``dst`` already exists."""
         dst_path = self._Path(dst)

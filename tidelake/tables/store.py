@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -275,13 +276,16 @@ class TableStore:
         inherits = [p[prefix:] for p in self.data_paths(name, latest)]
         return self._commit(name, conform(df, self.schema(name)), {**(info or {}), "inherits": inherits})
 
-    def replace_partitions(self, name: str, df: DataFrame, partition: Column, info: dict | None = None) -> int:
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition: Column, info: dict | None = None, whole: Sequence[str | None] = ()
+    ) -> int:
         """A new version in which every partition value of ``partition`` present in ``df``
         holds exactly ``df``'s rows for it, and every other partition is shared unchanged
         from the previous version (which must itself be partitioned, or absent).
 
         Only the touched partitions are written, so a keyed merge into a large table
-        costs the size of the partitions it touches, not of the table.
+        costs the size of the partitions it touches, not of the table. Values in ``whole``
+        are replaced even without rows, which removes their partition.
         """
         latest = self.latest_version(name)
         previous = {} if latest is None else self.commit_info(name, latest).get("partitions")
@@ -301,7 +305,11 @@ class TableStore:
         written = {d[len(prefix):]: f"v{version}/{d}" for d in self._fs.list_dirs(staging) if d.startswith(prefix)}
         if not written and not previous:
             df.limit(0).write.format(self.fmt).save(f"{staging}/{_SCHEMA_ONLY}")
-        meta = {**(info or {}), "partitions": {**previous, **written}}
+        gone = set(map(partition_name, whole))
+        kept = {value: folder for value, folder in previous.items() if value not in gone}
+        if not written and not kept and previous:
+            df.limit(0).write.format(self.fmt).save(f"{staging}/{_SCHEMA_ONLY}")
+        meta = {**(info or {}), "partitions": {**kept, **written}}
         self._fs.write_text(f"{staging}/_commit.json", json.dumps(meta, sort_keys=True))
         if not self._fs.rename(staging, self.version_path(name, version)):
             self._fs.delete(staging)
