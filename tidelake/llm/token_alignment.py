@@ -115,20 +115,25 @@ class Aligner:
             ids.append(np.fromiter(chain.from_iterable(tokens[side] for tokens in found), np.int64, counts[-1].sum()))
             ends.append(np.cumsum(sizes[ids[-1]]))
         # All texts in a row: as both sides have the same bytes, every text ends at a common end.
-        cuts = np.union1d(*ends)
-        link = np.stack([ids[side][np.searchsorted(ends[side], cuts)] for side in (0, 1)])
-        return Alignment(ids, counts, ends, cuts, link)
+        ended = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), dtype=bool)
+        for side in (0, 1):
+            ended[side, ends[side]] = True
+        cuts, common = np.flatnonzero(ended[0] | ended[1]), np.flatnonzero(ended[0] & ended[1])
+        link = np.stack([ids[side][np.cumsum(ended[side])[cuts - 1]] for side in (0, 1)])
+        return Alignment(ids, counts, ends, cuts, common, link)
 
 
 @dataclass
 class Alignment:
     """Tokens of some texts in a row. ``ids``, ``counts`` (of each text) and ``ends`` (in bytes) hold A
-    and B; ``links`` has the two ids for each stretch of bytes that ends at one of ``cuts``."""
+    and B; ``links`` has the two ids for each stretch of bytes that ends at one of ``cuts``, and
+    tokens of both end at ``common``."""
 
     ids: list[np.ndarray]
     counts: list[np.ndarray]
     ends: list[np.ndarray]
     cuts: np.ndarray
+    common: np.ndarray
     links: np.ndarray
 
     def keys(self) -> np.ndarray:
@@ -142,7 +147,7 @@ class Alignment:
 
     def groups(self, followed_by: dict[str, np.ndarray]) -> tuple[np.ndarray, list[str]]:
         """Number of groups of each text, and the groups as ``a1,a2|b1;a3|b2,b3``."""
-        common = np.intersect1d(*self.ends, assume_unique=True)
+        common = self.common
         group = [np.searchsorted(common, ends) for ends in self.ends]
         before = [np.append(0, np.cumsum(np.bincount(g, minlength=len(common)))) for g in group]
         out = np.empty(sum(map(len, self.ids)), dtype=object)
