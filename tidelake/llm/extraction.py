@@ -24,7 +24,7 @@ from tidelake.llm.storage import stored
 CONTAINERS = frozenset("article body center details div fieldset main section table tbody td tr".split())
 # Elements whose text is never part of an article.
 DROPPED = frozenset(
-    "applet aside audio button canvas dialog footer form head header iframe input menu nav noscript object option "
+    "applet aside audio button canvas dialog footer head header iframe input menu nav noscript object option "
     "script select style svg template textarea title video".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,7 +34,7 @@ INLINE = frozenset(
 )
 # Classes, ids and roles of menus, notices, adverts, sidebars and reader comments: whole names made
 # of these words, also with words for a place or a box. So "has-sidebar" or "article-header" is none.
-COMMENTS = r"comments?|disqus|replies"
+COMMENTS = r"comments?|disqus|replies|responses"
 _WORDS = (
     rf"{COMMENTS}|ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|header|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
@@ -42,7 +42,7 @@ _WORDS = (
 )
 _PLACES = (
     r"area|bar|block|bottom|box|buttons?|container|content|global|inner|items?|left|links?|list|main|mobile|outer|page|"
-    r"panel|posts?|primary|right|secondary|section|site|slot|top|wrap|wrapper|\d+"
+    r"panel|posts?|primary|readers?|right|secondary|section|site|slot|top|users?|visitors?|wrap|wrapper|\d+"
 )
 BOILERPLATE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_WORDS})(?:[_-]+(?:{_WORDS}|{_PLACES}))*(?:$|\s)", re.IGNORECASE)
 READER_COMMENTS = re.compile(rf"(?:^|[\s_-])(?:{COMMENTS})(?:$|[\s_-])", re.IGNORECASE)
@@ -85,7 +85,8 @@ class PageText(HTMLParser):
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         number = None
-        if names and tag != "body" and tag not in DROPPED and BOILERPLATE.search(names):
+        # A form is boilerplate unless, as on some sites, it wraps the whole page.
+        if tag == "form" or (names and tag != "body" and tag not in DROPPED and BOILERPLATE.search(names)):
             number = len(self.named)
             self.named.append(0)
             self.inside.append(number)

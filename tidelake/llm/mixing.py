@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.joins import bounded_broadcast
+from tidelake.llm.columns import keeps_underscored
 
 BLOCKS = 1024
 
@@ -56,6 +57,7 @@ def find_exponent(shares: list[float], max_passes: float | None = None, target_e
     return high if max_passes else low
 
 
+@keeps_underscored
 def mix_sources(
     docs: DataFrame,
     max_passes: float | None = 2.0,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.joins import bounded_broadcast
+from tidelake.llm.columns import keeps_underscored
 from tidelake.llm.hashing import mix, shingle_hashes
 from tidelake.llm.storage import stored
 
@@ -253,6 +254,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     )
 
 
+@keeps_underscored
 def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class of near duplicates: the one with the smallest
     doc_id, then text digest; of rows equal in both, any one. All columns stay."""

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.columns import keeps_underscored
+
 # The look-behinds start a match only where a run of its characters starts (or the match
 # before ended), and possessive repeats never step back: both save time on long texts and
 # leave the matches as they are.
@@ -227,6 +229,7 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(F.array_sort(spans), empty, add, rest))
 
 
+@keeps_underscored
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with an array of (start, end, value) for each pattern kind, and ``other``: (start, end, score).
 
