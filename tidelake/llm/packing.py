@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import math
 import os
 import zlib
 from array import array
@@ -111,6 +112,17 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]
     return {length: np.array(rows, dtype=np.int64) for length, rows in slots.items()}
 
 
+def even_step(sequences: int) -> int:
+    """A step that visits each of ``sequences`` numbers once, in circles, and leaves neighbours far apart.
+
+    It lies near the golden section, and lower where products of two numbers would pass 64 bits.
+    """
+    step = max(1, round(0.618034 * min(sequences, 2**62 // max(sequences, 1))))
+    while math.gcd(step, sequences) > 1:
+        step += 1
+    return step
+
+
 def ranked_by_length(pieces: DataFrame, total: int) -> DataFrame:
     """``pieces`` with ``rank`` 0..n-1 among those of equal length, without one task per length.
 
@@ -140,12 +152,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, sequence_length: int = 2048
     Returns one row per piece: doc_id, start (tokens of the document before it), length,
     ids_crc32 (over the ids as little-endian unsigned 32-bit integers), doc_tokens,
     sequence_id and offset (its place in the sequence; pieces leave no gap from 0).
+    Sequences are numbered so that documents of every id and length recur throughout: each
+    stretch of them has the table's mix, and repeats of a document lie far apart.
     Repeated rows are packed as often as they occur; null ids are kept; other columns
     are ignored; an empty table gives no rows.
     """
     pieces = stored(token_pieces(docs, vocabulary, sequence_length, end_id), "token-pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    slots = _slots(shortest_pack_first(histogram, sequence_length))
+    patterns = shortest_pack_first(histogram, sequence_length)
+    slots, sequences = _slots(patterns), sum(count for _, count in patterns)
+    step = even_step(sequences)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +172,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, sequence_length: int = 2048
                 slot = np.searchsorted(table[:, 0], ranks[at], side="right") - 1
                 sequence[at] = table[slot, 1] + ranks[at] - table[slot, 0]
                 offset[at] = table[slot, 2]
-            yield batch.assign(sequence_id=sequence, offset=offset).astype({"doc_id": "Int64"})
+            yield batch.assign(sequence_id=sequence * step % max(sequences, 1), offset=offset).astype({"doc_id": "Int64"})
 
     ranked = ranked_by_length(pieces, sum(histogram.values()))
     return ranked.mapInPandas(place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
