@@ -304,38 +304,31 @@ def curate_seed_stability(
     spark: SparkSession, folder: str, seeds=(1, 7, 42), partition_counts=(4, 16)
 ) -> DataFrame:
     """One row per (seed, partition count): split sizes and how many rows changed split
-    against the first setting. A stable curation shows zero changes everywhere."""
+    against the first setting. A stable curation shows zero changes everywhere.
+
+    All splits are compared in one scan. An empty table gives zeros."""
     store = _store(spark, "stability")
     store.replace("wide_reports", wide_reports(spark, folder))
-    base = fill_numeric_nulls(store.read("wide_reports"))
-    keyed = base.withColumn("_row", F.monotonically_increasing_id())
-    store.replace("keyed", keyed)
-    keyed = store.read("keyed")
-    results = None
-    first = None
-    for seed in seeds:
-        for parts in partition_counts:
-            shaped = keyed.repartition(parts)
-            clusters = fit_clusters(
-                shaped, jobs.CURATION_FEATURES, k=2, seed=seed, tie_features=jobs.CURATION_TIE_FEATURES
-            )
-            split = clusters.assign(keyed).select("_row", (F.col("cluster_rank") == 0).alias("_cur"))
-            split = split.withColumn("seed", F.lit(seed)).withColumn("partitions", F.lit(parts))
-            if first is None:
-                first = split.select("_row", F.col("_cur").alias("_base"))
-                store.replace("baseline", first)
-                first = store.read("baseline")
-            row = (
-                split.join(first, "_row")
-                .groupBy("seed", "partitions")
-                .agg(
-                    F.count_if("_cur").alias("n_curated"),
-                    F.count_if(~F.col("_cur")).alias("n_anomaly"),
-                    F.count_if(F.col("_cur") != F.col("_base")).alias("n_changed"),
-                )
-            )
-            results = row if results is None else results.unionByName(row)
-    return results
+    filled = fill_numeric_nulls(store.read("wide_reports"))
+    settings = [(seed, parts) for seed in seeds for parts in partition_counts]
+    curated = []
+    for seed, parts in settings:
+        clusters = fit_clusters(
+            filled.repartition(parts), jobs.CURATION_FEATURES, k=2, seed=seed, tie_features=jobs.CURATION_TIE_FEATURES
+        )
+        curated.append(clusters.rank_column() == 0)
+    splits = filled.select(*[c.alias(f"s{i}") for i, c in enumerate(curated)])
+    counts = [
+        F.struct(
+            F.lit(seed).alias("seed"),
+            F.lit(parts).alias("partitions"),
+            F.count_if(f"s{i}").alias("n_curated"),
+            F.count_if(~F.col(f"s{i}")).alias("n_anomaly"),
+            F.count_if(F.col(f"s{i}") != F.col("s0")).alias("n_changed"),
+        )
+        for i, (seed, parts) in enumerate(settings)
+    ]
+    return splits.agg(F.array(*counts).alias("settings")).select(F.inline("settings"))
 
 
 def anomaly_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
