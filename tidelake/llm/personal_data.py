@@ -1,8 +1,9 @@
 """Personal data in texts: exact patterns, and further spans chosen by boosted trees.
 
 E-mail addresses, IP addresses, card numbers and telephone numbers are found by their
-patterns. Generators then propose every other word with a digit or an at sign, and every
-assignment to a word like "password"; the proposals may overlap. Gradient-boosted trees
+patterns. Generators then propose every other word with a digit or an at sign, every
+assignment to a word like "password", and numbers and account numbers written in groups;
+the proposals may overlap. Gradient-boosted trees
 score them by format and context, a threshold set on held-out rows decides, and of
 overlapping spans the best score stays. The trees are turned into a column expression,
 so documents are scored where they are read: no shuffle, no Python.
@@ -32,7 +33,9 @@ PATTERNS = {
 }
 PROPOSALS = {
     "word": r"(?<!\S)(?=\S*?[0-9@])\S++",
-    "assignment": r"(?i)\b(?:password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)\s?[:=]\s?\S++",
+    "assignment": r"(?i)\b(?:password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)\s?[:=]\s?\S++|(?i)\bbearer\s\S++",
+    "number": r"(?<![\w.,/-])\(?[0-9]{2,5}\)?(?:[\x20/-][0-9]{2,5}){1,4}(?![\w/-]|[.,][0-9])",
+    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?\b",
 }
 CONTEXT_CHARS = 24
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -103,50 +106,79 @@ def span_features(value: Column, before: Column) -> list[Column]:
         # changes between letters and digits: many in keys and tokens, few in words and dates
         F.size(F.regexp_extract_all(value, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]"), F.lit(0))).cast("double"),
         F.length(F.regexp_extract(value, "[A-Za-z0-9]{12,}", 0)).cast("double"),
-        F.concat(before, value).rlike("(?i)password|passwd|pwd|passphrase|secret|token|key").cast("double"),
+        F.concat(before, value).rlike("(?i)password|passwd|pwd|passphrase|secret|token|key|bearer").cast("double"),
+        # a named secret whose value is no plain word
+        F.concat(before, value).rlike(r"(?i)(?:password|passwd|pwd|passphrase|secret|token|key|bearer)[\s:=\"']+\S*[0-9]").cast("double"),
         before.rlike(r"(?i)version|license|page|chapter|figure|table|section|[$€£]\s?$").cast("double"),
+        before.rlike(r"(?i)\b(?:tel|telephone|phone|fax|call|mobile|iban|account|ssn)\b\W*(?:\w+\W+)?$").cast("double"),
+        # digests and catalogue numbers, which name a thing and no person
+        before.rlike(r"(?i)\b(?:commit|revision|sha-?[0-9]*|md5|hash|checksum|digest|u?uid|isbn|issn|doi)\b").cast("double"),
+        F.concat(before, value).rlike(r"://[^\s/:@]*:[^\s/@]+@").cast("double"),
+        value.rlike(r"^\W*[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2}").cast("double"),
+        F.size(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))).cast("double"),
+        # prefixes that services put before the keys they issue
+        value.rlike(r"^\W*(?:sk|pk|rk|gh[opsu]|glpat|xox[abp])[-_]").cast("double"),
     ]
 
 
-def example_spans(spark: SparkSession, rows: int = 6000, seed: int = 11) -> DataFrame:
-    """Made-up proposals in common formats: value, before and label (1: personal or secret).
+def example_spans(spark: SparkSession, rows: int = 8000, seed: int = 11) -> DataFrame:
+    """Made-up proposals in common formats: id, format, value, before and label (1: personal or secret).
 
-    Half are keys, passwords, tokens and addresses; half are dates, prices, versions,
-    measures, ordinals and plain numbers, which texts hold for everybody.
+    Half are keys, passwords, tokens, accounts, telephone numbers and addresses; half are dates, prices,
+    versions, digests, catalogue numbers and plain numbers, which texts hold for everybody.
     """
     hashed = lambda n: F.sha2(F.concat_ws("-", F.lit(seed), F.lit(n), "id"), 256)
     number = lambda n, most: F.pmod(F.xxhash64(F.lit(seed), F.lit(n), "id"), F.lit(most))
     cut = lambda n, least, most: F.substring(hashed(n), F.lit(1), (number(n + 50, most - least + 1) + least).cast("int"))
-    upper = F.translate(cut(1, 16, 24), "0123456789abcdef", "AKQZ5XWTLRBC2D7E")
-    private = [
-        F.concat(F.lit("AKIA"), upper),
-        F.concat(F.lit("password="), cut(2, 8, 24)),
-        F.concat(F.lit('token = "'), cut(3, 20, 48), F.lit('"')),
-        F.concat(F.lit('"'), cut(4, 32, 64), F.lit('"')),
-        F.concat(F.lit("sk-"), cut(5, 24, 48)),
-        F.concat(F.lit("secret: "), cut(6, 10, 32)),
-        F.format_string("%03d-%02d-%04d", number(7, 900), number(8, 100), number(9, 10000)),
-        F.concat(F.translate(cut(10, 4, 9), "0123456789", "ghijklmnop"), F.lit("@localhost")),
-    ]
-    public = [
-        F.format_string("%04d-%02d-%02d", number(11, 130) + 1900, number(12, 12) + 1, number(13, 28) + 1),
-        F.format_string("%d.%d.", number(14, 20), number(15, 20)),
-        F.concat(number(16, 3000).cast("string"), F.lit(".")),
-        F.format_string("%d,%03d", number(17, 999), number(18, 1000)),
-        F.format_string("%d%s", number(19, 400), F.element_at(F.array(*map(F.lit, ["th", "km", "kg", "%", "nd", "px"])), (number(20, 6) + 1).cast("int"))),
-        F.format_string("%02d:%02d", number(21, 24), number(22, 60)),
-        F.format_string("(%d)", number(23, 2100)),
-        F.concat(F.translate(cut(24, 3, 9), "0123456789", "etaoinshrd"), number(25, 100).cast("string")),
-        F.repeat(number(26, 10).cast("string"), (number(27, 30) + 1).cast("int")),
-        F.concat(F.lit("https://www."), F.translate(cut(31, 5, 12), "0123456789", "etaoinshrd"), F.lit(".example/"), number(32, 3000).cast("string")),
-        F.concat(F.translate(cut(33, 6, 14), "0123456789", "etaoinshrd"), F.lit("-"), number(34, 3000).cast("string"), F.lit(".html")),
-    ]
-    pick = lambda values, n: F.element_at(F.array(*[v.cast("string") for v in values]), (number(n, len(values)) + 1).cast("int"))
-    words = F.element_at(F.array(*map(F.lit, ["in the ", "see ", "version ", "page ", "of about ", "on ", "", "key "])), (number(30, 8) + 1).cast("int"))
+    one_of = lambda n, *values: F.element_at(F.array(*[F.lit(v) for v in values]), (number(n, len(values)) + 1).cast("int"))
+    letters = lambda n, least, most: F.translate(cut(n, least, most), "0123456789", "etaoinshrd")
+    upper = lambda n, least, most: F.translate(cut(n, least, most), "0123456789abcdef", "AKQZ5XWTLRBC2D7E")
+    digits = lambda n, size: F.lpad(number(n, 10**size).cast("string"), size, "0")
+    joined = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+    text = ("in the ", "see ", "of about ", "on ", "", "and ")
+    private = {
+        "access key": (("key ", *text), joined("AKIA", upper(1, 16, 24))),
+        "password": (text, joined("password=", cut(2, 8, 24))),
+        "quoted token": (text, joined('token = "', cut(3, 20, 48), '"')),
+        "quoted key": (("key = ", "api_key: ", "secret "), joined('"', cut(4, 32, 64), '"')),
+        "service key": (("key ", *text), joined("sk-", cut(5, 24, 48))),
+        "secret": (text, joined("secret: ", cut(6, 10, 32))),
+        "bearer token": (("Authorization: ", *text), joined("Bearer ", letters(7, 4, 9), upper(8, 12, 24), one_of(37, "", "."), cut(38, 4, 20))),
+        "connection string": (text, joined(one_of(9, "postgres", "mysql", "amqp", "redis"), "://", letters(10, 4, 8), ":", cut(11, 6, 16), "@", letters(12, 2, 9), ":", digits(13, 4), "/", letters(14, 3, 8))),
+        "national id": (("ssn ", *text), joined(digits(15, 3), "-", digits(16, 2), "-", digits(17, 4))),
+        "local address": (text, joined(letters(18, 4, 9), "@localhost")),
+        "account": (("IBAN ", "account ", *text), joined(one_of(19, "DE", "FR", "GB", "ES", "NL"), digits(20, 2), digits(21, 9), digits(22, 9))),
+        "account in groups": (("IBAN ", "to account ", *text), joined(one_of(23, "DE", "FR", "IT", "AT"), digits(24, 2), *[p for n in range(25, 29) for p in (" ", digits(n, 4))], " ", digits(29, 2))),
+        "telephone": (("call ", "Tel. ", "phone: ", "my mobile is "), joined(digits(30, 3), one_of(31, "-", " "), digits(32, 3), "-", digits(33, 4))),
+        "telephone with area": (("call ", "Tel.: ", "phone ", "fax "), joined("(0", digits(34, 2), ") ", digits(35, 4), one_of(36, "-", " "), digits(37, 4))),
+    }
+    public = {
+        "date": (text, F.format_string("%04d-%02d-%02d", number(111, 130) + 1900, number(112, 12) + 1, number(113, 28) + 1)),
+        "section": (("version ", "section ", *text), F.format_string("%d.%d.", number(114, 20), number(115, 20))),
+        "plain number": (("page ", *text), joined(number(116, 3000).cast("string"), ".")),
+        "thousands": (("$", *text), F.format_string("%d,%03d", number(117, 999), number(118, 1000))),
+        "thousands with blanks": (text, joined((number(119, 99) + 10).cast("string"), " ", digits(120, 3), one_of(121, "", " 000"))),
+        "measure": (text, joined(number(122, 400).cast("string"), one_of(123, "th", "km", "kg", "%", "nd", "px"))),
+        "time": (text, F.format_string("%02d:%02d", number(124, 24), number(125, 60))),
+        "year": (text, F.format_string("(%d)", number(126, 2100))),
+        "years": (text, joined((number(127, 200) + 1800).cast("string"), one_of(128, "-", "/", " "), (number(129, 200) + 1800).cast("string"))),
+        "name with number": (("key ", *text), joined(letters(130, 3, 9), number(131, 100).cast("string"))),
+        "repeated digit": (text, F.repeat(number(132, 10).cast("string"), (number(133, 30) + 1).cast("int"))),
+        "web address": (text, joined("https://www.", letters(134, 5, 12), ".example/", number(135, 3000).cast("string"))),
+        "file name": (text, joined(letters(136, 6, 14), "-", number(137, 3000).cast("string"), ".html")),
+        "digest": (("commit ", "sha256 ", "md5: ", "revision ", *text), F.substring(hashed(138), F.lit(1), one_of(139, 7, 12, 32, 40, 64))),
+        "uuid": (("uuid ", "id ", *text), F.regexp_replace(F.substring(hashed(140), 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")),
+        "book number": (("ISBN ", "isbn: ", *text), joined("978-", number(141, 9).cast("string"), "-", digits(142, 2), "-", digits(143, 6), "-", number(144, 10).cast("string"))),
+        "setting in words": (text, joined(one_of(145, "token: ", "password = ", "secret: ", "bearer "), F.regexp_replace(letters(146, 2, 9), "[^a-z]", "e"))),
+    }
+
+    def pick(formats: dict, n: int) -> Column:
+        rows = [F.struct(F.lit(name).alias("format"), value.alias("value"), one_of(n + 1, *before).alias("before")) for name, (before, value) in formats.items()]
+        return F.element_at(F.array(*rows), (number(n, len(rows)) + 1).cast("int"))
+
     label = (F.col("id") % 2).cast("int")
-    return spark.range(0, rows, 1, 1).select(
-        F.when(label == 1, pick(private, 28)).otherwise(pick(public, 29)).alias("value"), words.alias("before"), label.alias("label"), "id"
-    )
+    picked = F.when(label == 1, pick(private, 200)).otherwise(pick(public, 210))
+    return spark.range(0, rows, 1, 1).select("id", picked.alias("row"), label.alias("label")).select("id", "row.*", "label")
 
 
 @dataclass(frozen=True)
@@ -157,6 +189,14 @@ class SpanModel:
     weights: list[float]
     threshold: float
 
+    def used(self) -> set[int]:
+        """The features that any tree asks for."""
+
+        def below(node) -> set[int]:
+            return {node[0]} | below(node[2]) | below(node[3]) if isinstance(node, tuple) else set()
+
+        return set().union(*map(below, self.trees))
+
     def score(self, features: list[Column]) -> Column:
         """Probability that a proposal is personal data."""
 
@@ -178,7 +218,7 @@ def _nodes(node):
     return split.featureIndex(), split.threshold(), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
-def fit_span_model(examples: DataFrame, precision: float = 0.99, trees: int = 8, depth: int = 3) -> SpanModel:
+def fit_span_model(examples: DataFrame, precision: float = 0.99, trees: int = 12, depth: int = 3) -> SpanModel:
     """Fits the trees on three quarters of ``examples`` (value, before, label, id).
 
     The threshold is the lowest score from which on at least ``precision`` of the other
@@ -244,13 +284,20 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     found = found.withColumns({kind: pattern_spans(F.col("_text"), kind) for kind in kinds})
     found = found.withColumn("_rest", _blanked(F.col("_text"), F.concat(*kinds)))
 
-    def scored(span: Column) -> Column:
+    used = model.used()
+
+    def measured(span: Column) -> Column:
         size = F.least(span["start"], F.lit(CONTEXT_CHARS))
         before = F.substring("_rest", span["start"] - size + 1, size)
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), model.score(span_features(span["value"], before)).alias("score"))
+        features = [f if i in used else F.lit(0.0) for i, f in enumerate(span_features(span["value"], before))]
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.array(*features).alias("features"))
+
+    def scored(span: Column) -> Column:
+        score = model.score([span["features"][i] for i in range(max(used, default=-1) + 1)])
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
     proposed = F.concat(*[find_spans(F.col("_rest"), pattern) for pattern in PROPOSALS.values()])
     found = found.withColumn("_proposed", proposed)
-    found = found.withColumn("_scored", F.transform("_proposed", scored))
+    found = found.withColumn("_scored", F.transform(F.transform("_proposed", measured), scored))
     chosen = _without_overlap(F.filter("_scored", lambda span: span["score"] >= model.threshold))
     return found.withColumn("other", chosen).drop("_text", "_rest", "_proposed", "_scored")
