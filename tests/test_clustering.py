@@ -1,11 +1,13 @@
 """K-means curation: planted anomalies, fixed-point property, ranking, edge cases."""
 
 import random
+import threading
 
 import numpy as np
 import pytest
 
 from tidelake.operators.clustering import fit_clusters, split_by_rank
+from tidelake.plans import jobs, reports
 
 
 def _planted(spark, n=400, seed=3):
@@ -77,3 +79,18 @@ def test_string_features_are_rejected(spark):
     df = spark.createDataFrame([("1.0", 2.0), ("3.0", 4.0)], "x STRING, y DOUBLE")
     with pytest.raises(TypeError, match="x"):
         fit_clusters(df, ["x", "y"], k=2, seed=1)
+
+
+def test_settings_of_the_stability_check_are_fitted_side_by_side(spark, monkeypatch):
+    rows = [tuple(i % 7 + (1e6 if i % 10 == 3 else 0.0) for _ in jobs.CURATION_FEATURES) for i in range(100)]
+    wide = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in jobs.CURATION_FEATURES))
+    met = threading.Barrier(3, timeout=60)
+
+    def fit(*args, **options):
+        met.wait()  # fails unless three fits are under way
+        return fit_clusters(*args, **options)
+
+    monkeypatch.setattr(reports, "wide_reports", lambda spark, folder: wide)
+    monkeypatch.setattr(reports, "fit_clusters", fit)
+    found = [tuple(r) for r in reports.curate_seed_stability(spark, "").collect()]
+    assert found == [(seed, parts, 90, 10, 0) for seed in (1, 7, 42) for parts in (4, 16)]
