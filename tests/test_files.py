@@ -160,3 +160,14 @@ def test_case_notes_with_line_breaks_survive_the_csv_round_trip(spark, work, dat
     broken = cases.withColumn("notes", F.when(F.col("new_cases") % 3 == 0, "first line\n\n\"second\", line").otherwise(F.col("notes")))
     broken.write.parquet(f"{work}/case_reports.parquet")
     assert rows(csv_roundtrip(spark, work)) == rows(broken)
+
+
+def _size(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, names in os.walk(folder) for f in names)
+
+
+def test_json_files_are_packed(spark, work):
+    df = spark.range(20_000).selectExpr("id AS a_rather_long_field_name", "'the same text' AS another_long_field_name")
+    sink_json(df, work)
+    assert _size(work) < 400_000  # as plain text, more than 1,500,000
+    assert scan_json(spark, work, df.schema).exceptAll(df).isEmpty()
