@@ -171,3 +171,10 @@ def test_json_files_are_packed(spark, work):
     sink_json(df, work)
     assert _size(work) < 400_000  # as plain text, more than 1,500,000
     assert scan_json(spark, work, df.schema).exceptAll(df).isEmpty()
+
+
+def test_document_files_are_packed(spark, work):
+    df = spark.range(20_000).selectExpr("id AS a_rather_long_field_name", "'the same text' AS another_long_field_name")
+    sink_documents(df, work, "db", "c")
+    assert _size(work) < 400_000  # as plain text, more than 1,500,000
+    assert read_documents(spark, work, "db", "c", df.schema).exceptAll(df).isEmpty()
