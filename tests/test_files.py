@@ -178,3 +178,10 @@ def test_document_files_are_packed(spark, work):
     sink_documents(df, work, "db", "c")
     assert _size(work) < 400_000  # as plain text, more than 1,500,000
     assert read_documents(spark, work, "db", "c", df.schema).exceptAll(df).isEmpty()
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, work):
+    df = spark.range(10).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    sink_csv(df, work, rows_per_file=3)
+    assert len([f for f in os.listdir(work) if f.endswith(".csv")]) == 4
+    assert rows(scan_csv_schema(spark, work, df.schema, multiLine=True)) == rows(df)
