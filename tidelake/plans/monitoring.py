@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.columns import strict_iso_date
 from tidelake.functions.joins import bounded_broadcast
+from tidelake.functions.partitions import in_bounded_parts
 from tidelake.session import new_work_dir, read_table
 from tidelake.tables.store import TableStore
 
@@ -30,10 +31,11 @@ def _dated_cases(spark: SparkSession, folder: str) -> DataFrame:
 
     The steps per publication and per day that follow then need no further shuffle.
     """
-    cases = read_table(spark, folder, "case_reports").withColumn("obs_date", strict_iso_date(F.col("date")))
+    reports = read_table(spark, folder, "case_reports")
+    cases = reports.withColumn("obs_date", strict_iso_date(F.col("date")))
     measures = ["reported_at", "new_cases", "new_deaths"]
     dated = cases.where("obs_date IS NOT NULL").select(_plain("iso_code").alias("iso_code"), "location_key", "obs_date", *measures)
-    return dated.repartition("iso_code", "location_key", "obs_date")
+    return in_bounded_parts(dated, reports.count(), "iso_code", "location_key", "obs_date")
 
 
 def reporting_triangle(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def country_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     records = read_table(spark, folder, "vaccination_reports").where("people_vaccinated IS NOT NULL AND date IS NOT NULL")
-    records = records.withColumn("iso_code", _plain("iso_code")).repartition("iso_code", "location_key")
+    records = in_bounded_parts(records.withColumn("iso_code", _plain("iso_code")), records.count(), "iso_code", "location_key")
     newest = F.max(F.struct("updated_at", "record_id", "people_vaccinated"))["people_vaccinated"]
     figures = records.groupBy("iso_code", "location_key", "date").agg(newest.alias("figure"))
     before = F.lag("figure", 1, 0).over(Window.partitionBy("iso_code", "location_key").orderBy("date"))
