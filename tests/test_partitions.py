@@ -39,6 +39,7 @@ def folder(spark, work):
     "job",
     [
         monitoring.country_daily_summary,
+        monitoring.reporting_triangle,
     ],
 )
 def test_tasks_grow_in_number_not_in_size(spark, folder, monkeypatch, job):
