@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tidelake.functions import partitions
-from tidelake.plans import monitoring
+from tidelake.plans import monitoring, reports
 
 T = datetime.datetime
 
@@ -40,6 +40,7 @@ def folder(spark, work):
     [
         monitoring.country_daily_summary,
         monitoring.reporting_triangle,
+        reports.cumulative_consistency_report,
     ],
 )
 def test_tasks_grow_in_number_not_in_size(spark, folder, monkeypatch, job):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.columns import strict_iso_date
 from tidelake.functions.joins import bounded_broadcast
+from tidelake.functions.partitions import in_bounded_parts
 from tidelake.operators.cleaning import (
     LATEST_CASE_COLUMNS as CASE_COLUMNS,
     dedupe_dimension,
@@ -250,7 +251,7 @@ def curation_drift_report(
         if cutoff:
             cases, vaccinations = cases.where(F.col("reported_at") < cutoff), vaccinations.where(F.col("updated_at") < cutoff)
         dated = cases.withColumn("obs_date", strict_iso_date(F.col("date"))).where("obs_date IS NOT NULL").select(*CASE_COLUMNS)
-        ties = [F.desc("reported_at"), F.asc_nulls_last("iso_code"), *[c.desc() for c in revision_tie_break(CASE_COLUMNS)]]
+        ties = [F.desc("reported_at"), F.asc_nulls_last("iso_code"), *map(F.desc, revision_tie_break(CASE_COLUMNS))]
         newest = F.row_number().over(Window.partitionBy("location_key", "obs_date").orderBy(*ties))
         latest = dated.withColumn("_place", newest).where("_place = 1").drop("_place")
         store.replace("wide_latest_reports", _wide_latest(latest, vaccinations, countries))
@@ -367,6 +368,7 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
         [earliest_first, *revision_tie_break(CASE_COLUMNS)],
     ).select("location_key", "obs_date", "iso_code", "new_cases", "total_cases")
     # A location has at most one row per day.
+    first = in_bounded_parts(first, cases.count(), "location_key")
     days = Window.partitionBy("location_key").orderBy("obs_date")
     day_before = F.lag("obs_date").over(days) == F.date_sub("obs_date", 1)
     increase = F.when(day_before, F.col("total_cases") - F.lag("total_cases").over(days))
@@ -381,8 +383,9 @@ def cumulative_consistency_report(spark: SparkSession, folder: str) -> DataFrame
         F.coalesce(F.col("total_cases") < highest, F.lit(False)).alias("drop"),
     )
 
-    vacc = latest_vaccination_record(read_table(spark, folder, "vaccination_reports"))
-    vacc = vacc.withColumn("_month", F.date_trunc("month", F.col("date")))
+    records = read_table(spark, folder, "vaccination_reports")
+    vacc = latest_vaccination_record(records, drop=["new_vaccinations", "vaccines", "source_url"])
+    vacc = in_bounded_parts(vacc.withColumn("_month", F.date_trunc("month", F.col("date"))), records.count(), "location_key", "_month")
     counters = ["total_vaccinations", "people_vaccinated", "people_fully_vaccinated", "total_boosters"]
     vchecked = running_checks(vacc, "location_key", "date", counters, None, "_month")
     per_counter = F.explode(
