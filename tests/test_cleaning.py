@@ -102,3 +102,17 @@ def test_merge_prefers_later_then_incoming_and_is_idempotent(spark):
     expected = {("a", 5, "new"), ("b", 5, "keep"), ("c", 1, "c0"), ("d", 2, "d0")}
     assert {tuple(r) for r in once.collect()} == expected
     assert rows(twice) == rows(once)
+
+
+def test_latest_row_is_shuffled_with_each_value_once(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", None, "z")], "k STRING, at LONG, note STRING")
+    latest = latest_per_key(df, ["k"], ["at"])
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, "y"), ("b", None, "z")]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    (step,) = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert step.count("at#") == 1
+
+
+def test_latest_row_may_hold_a_map(spark):
+    df = spark.createDataFrame([("a", 1, {"n": 1}), ("a", 2, {"n": 2})], "k STRING, at LONG, tags MAP<STRING, INT>")
+    assert [tuple(r) for r in latest_per_key(df, ["k"], ["at"]).collect()] == [("a", 2, {"n": 2})]

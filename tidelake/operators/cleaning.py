@@ -1,7 +1,7 @@
 """Cleaning operators: null filling, report validation and latest-row selection.
 
-Keeping "the latest row per key" is an aggregation with ``max_by`` over a struct of
-the whole row, not a window: Spark combines rows map-side before the shuffle, so a
+Keeping "the latest row per key" is an aggregation, the greatest struct of the whole
+row, not a window: Spark combines rows map-side before the shuffle, so a
 key that holds a large share of the rows is reduced in every task before it reaches
 one reducer.
 """
@@ -22,15 +22,22 @@ def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     return df.na.fill(value)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` (compared left to right).
 
-    Ties on ``order`` keep one of the tied rows. Columns and their order are kept.
+    Ties on ``order`` keep one of the tied rows. Columns and their order are kept. Columns that
+    ``order`` has by name are shuffled once, as are the keys.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    ranked = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_row"))
-    return ranked.select(*[F.col("_row")[c].alias(c) for c in cols])
+    named = [o for o in order if isinstance(o, str)]
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    # The greatest of these structs has both the order and the rest of its row. Maps have no order.
+    values = [*order, *rest]
+    row = F.struct(*[(F.col(f"`{v}`") if isinstance(v, str) else v).alias(f"v{i}") for i, v in enumerate(values)])
+    place = {v: i for i, v in enumerate(values) if isinstance(v, str)}
+    mapped = any("map<" in df.schema[c].dataType.simpleString() for c in rest)
+    greatest = F.max_by(row, F.struct(*order)) if mapped else F.max(row)
+    ranked = df.groupBy(*keys).agg(greatest.alias("_row"))
+    return ranked.select(*[F.col(f"`{c}`") if c in keys else F.col("_row")[f"v{place[c]}"].alias(c) for c in df.columns])
 
 
 def with_obs_date(df: DataFrame, text_col: str = "date", out_col: str = "obs_date") -> DataFrame:
@@ -41,17 +48,15 @@ def with_obs_date(df: DataFrame, text_col: str = "date", out_col: str = "obs_dat
 CASE_MEASURES = ("new_cases", "new_deaths", "total_cases", "total_deaths")
 
 
-def revision_tie_break(columns: Sequence[str]) -> list[Column]:
+def revision_tie_break(columns: Sequence[str]) -> list[Column | str]:
     """Order among publications of one (location, date) that share a timestamp: the one
     with more measures filled, then the larger total_cases, new_cases, total_deaths,
     new_deaths, then iso_code. Uses only the measures present in ``columns``."""
     present = [m for m in CASE_MEASURES if m in columns]
-    order: list[Column] = []
+    order: list[Column | str] = []
     if present:
         order.append(sum(F.col(m).isNotNull().cast("int") for m in present))
-    order += [F.col(m) for m in ("total_cases", "new_cases", "total_deaths", "new_deaths") if m in columns]
-    if "iso_code" in columns:
-        order.append(F.col("iso_code"))
+    order += [c for c in ("total_cases", "new_cases", "total_deaths", "new_deaths", "iso_code") if c in columns]
     return order
 
 
@@ -68,7 +73,7 @@ def latest_case_revision(cases: DataFrame) -> DataFrame:
     aggregation, so long free-text columns are never read or shuffled.
     """
     dated = with_obs_date(cases).where(F.col("obs_date").isNotNull()).select(*LATEST_CASE_COLUMNS)
-    order = [F.col("reported_at"), *revision_tie_break(LATEST_CASE_COLUMNS)]
+    order = ["reported_at", *revision_tie_break(LATEST_CASE_COLUMNS)]
     return latest_per_key(dated, ["location_key", "obs_date"], order)
 
 
@@ -95,7 +100,7 @@ def latest_vaccination_record(vaccinations: DataFrame, drop: Sequence[str] = ())
     Columns in ``drop`` are pruned before the aggregation instead of after it.
     """
     kept = vaccinations.drop(*drop)
-    latest = latest_per_key(kept, ["location_key", "date"], [F.col("updated_at"), F.col("record_id")])
+    latest = latest_per_key(kept, ["location_key", "date"], ["updated_at", "record_id"])
     rest = [c for c in kept.columns if c not in ("location_key", "date", "record_id", "iso_code")]
     return latest.select("location_key", "date", "record_id", "iso_code", *rest)
 
@@ -104,7 +109,7 @@ def dedupe_dimension(dim: DataFrame, key: str, prefer_greater: str) -> DataFrame
     """One line per exact ``key``: identical repeats count once; among differing lines the one
     with fewer null columns wins, then the greater ``prefer_greater``."""
     n_null = sum(is_missing(dim, c).cast("int") for c in dim.columns)
-    return latest_per_key(dim, [key], [-n_null, F.col(prefer_greater)])
+    return latest_per_key(dim, [key], [-n_null, prefer_greater])
 
 
 def validate_reports(

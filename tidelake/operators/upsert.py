@@ -3,7 +3,7 @@
 The merge is one aggregation over ``table ∪ batch`` grouped by the key, keeping
 per key the row with the greatest ordering value; on equal ordering values the
 batch row wins (an incoming row with an equal or later timestamp replaces the
-stored one, a late older row never does). ``max_by`` is combined map-side, so a
+stored one, a late older row never does). Rows are combined map-side, so a
 key with many rows is reduced in every task before the shuffle.
 """
 
@@ -14,20 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.operators.cleaning import latest_per_key
+
 
 def merge_latest(
     table: DataFrame | None,
     batch: DataFrame,
     keys: Sequence[str],
     order_col: str,
-    tie_break: Sequence[Column] = (),
+    tie_break: Sequence[Column | str] = (),
 ) -> DataFrame:
     """``table`` with ``batch`` merged in by ``keys``; the later ``order_col`` wins, the batch
     wins ties with the table, and ``tie_break`` orders rows of the batch that tie."""
-    cols = batch.columns
     incoming = batch.withColumn("_src", F.lit(1))
-    union = incoming if table is None else table.select(*cols).withColumn("_src", F.lit(0)).unionByName(incoming)
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    order = F.struct(F.col(order_col), F.col("_src"), *tie_break)
-    merged = union.groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
-    return merged.select(*[F.col("_row")[c].alias(c) for c in cols])
+    union = incoming if table is None else table.select(*batch.columns).withColumn("_src", F.lit(0)).unionByName(incoming)
+    return latest_per_key(union, keys, [order_col, "_src", *tie_break]).drop("_src")
