@@ -97,3 +97,25 @@ def test_matched_feeds_equal_the_join_of_whole_tables(spark, work):
     found = spark.read.parquet(f"{work}/out")
     assert rows(found) == rows(matched_reports(*feeds))
     assert found.where("location_key = 'edge'").count() == 2 and found.where("record_id IS NULL").count() > 0
+
+
+def test_waiting_rows_are_stored_and_a_stopped_batch_counts_once(spark, work, monkeypatch):
+    case_schema = "iso_code STRING, location_key STRING, date STRING, new_cases LONG, total_cases LONG, reported_at TIMESTAMP_NTZ"
+    record_schema = "record_id LONG, iso_code STRING, location_key STRING, date DATE, total_vaccinations LONG, updated_at TIMESTAMP_NTZ"
+    cases = spark.createDataFrame([("A", place, "2021-01-01", 1, 1, T(2021, 1, 2)) for place in "xyz"], case_schema)
+    records = spark.createDataFrame([(i, "A", place, datetime.date(2021, 1, 1), i, T(2021, month, 1)) for i, (place, month) in enumerate([("x", 1), ("y", 2), ("z", 9)])], record_schema)
+    folders = f"{work}/cases", cases.schema, f"{work}/records", records.schema
+    original = TableStore.replace
+    for early in (True, False):
+        cases.where(F.lit(early)).write.mode("append").parquet(folders[0])
+        records.where((F.col("updated_at") < "2021-01-15") == early).write.mode("append").parquet(folders[2])
+        # The second write of a batch fails, when its matches have been passed on.
+        monkeypatch.setattr(TableStore, "replace", lambda self, name, *args: 1 / 0 if name == "waiting" else original(self, name, *args))
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            match_feeds(spark, *folders, f"{work}/out", f"{work}/checkpoint")
+        monkeypatch.setattr(TableStore, "replace", original)
+        match_feeds(spark, *folders, f"{work}/out", f"{work}/checkpoint")
+    found = spark.read.parquet(f"{work}/out").orderBy("location_key").collect()
+    assert [(r["location_key"], r["record_id"]) for r in found] == [("x", 0), ("y", 1), ("z", None)]
+    waiting = TableStore(spark, f"{work}/checkpoint/feeds").read("waiting")
+    assert waiting.where("is_case").isEmpty() and waiting.where("record_id = 2").count() == 1

@@ -67,6 +67,14 @@ def append_to_folder(
     return _finish(_start(writer.option("path", table_dir), available_now), available_now)
 
 
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Calls ``handle`` with each micro-batch and its id; a batch that stopped half-way comes again."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _finish(_start(writer, available_now), available_now)
+
+
 def ingest_reports(
     spark: SparkSession,
     landing: str,
@@ -157,5 +165,4 @@ def upsert_reports_stream(
         if on_batch_committed is not None:
             on_batch_committed(batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge_one).option("checkpointLocation", checkpoint)
-    return _finish(_start(writer, available_now), available_now)
+    return run_batches(stream, merge_one, checkpoint, available_now)
