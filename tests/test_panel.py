@@ -4,11 +4,14 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidelake.operators.cluster_counts import compare_cluster_counts
 from tidelake.operators.medians import exact_medians
 from tidelake.operators.periods import period_ends
 from tidelake.plans import jobs, panel
+from tidelake.plans.monitoring import denormalization_loss_report
+from tidelake.tables.store import TableStore
 from tests.helpers import duck, duck_rows, rows
 
 
@@ -109,3 +112,23 @@ def test_periods_cover_every_remaining_day(spark, folder):
         ) WHERE n >= 0 GROUP BY 1""")
     assert rows(found.groupBy("location_key").agg({"n_days": "sum"})) == days
     assert found.groupBy("location_key").count().where("count > 1").count() > 0
+
+
+def test_keys_that_join_are_found_once_for_all_sources(spark, work, monkeypatch):
+    country = spark.createDataFrame([("AAA", 1)], "iso_code STRING, population LONG")
+    cases = spark.createDataFrame([("AAA", "a", "2021-01-01"), ("aaa ", "a", "2021-01-01"), ("AAA", "b", "n/a")], "iso_code STRING, location_key STRING, date STRING")
+    records = spark.createDataFrame([("AAA", "a", "2021-01-01"), ("AAA", "b", "2021-01-01")], cases.schema).withColumn("date", F.to_date("date"))
+    for name, table in (("country_info", country), ("case_reports", cases), ("vaccination_reports", records)):
+        table.write.parquet(f"{work}/{name}.parquet")
+    stored, original = [], TableStore.replace
+    monkeypatch.setattr(TableStore, "replace", lambda self, name, *args: stored.append(name) or original(self, name, *args))
+    report = {(r["source"], r["outcome"]): (r["n_rows"], r["n_repairable"]) for r in denormalization_loss_report(spark, work).collect()}
+    assert report == {
+        ("country_info", "joined"): (1, 0),
+        ("case_reports", "joined"): (1, 0),
+        ("case_reports", "unknown_country"): (1, 1),
+        ("case_reports", "bad_date"): (1, 0),
+        ("vaccination_reports", "joined"): (1, 0),
+        ("vaccination_reports", "no_match"): (1, 0),
+    }
+    assert stored[:2] == ["keys_joined", "keys_repairable"]

@@ -149,12 +149,20 @@ LEFT JOIN countries c ON d.iso_code = c.iso_code
 _SOURCES = ("country_info", "case_reports", "vaccination_reports")
 
 
-def _with_match(tables: dict[str, DataFrame], keys: list[str], name: str) -> dict[str, DataFrame]:
-    """``tables`` with a column ``name``: whether the row is part of the three-way join on
-    ``keys`` (country, location, day; the country table has the first alone)."""
-    countries = tables["country_info"].select(keys[0]).distinct()
-    facts = [tables[source].select(*keys) for source in _SOURCES[1:]]
-    common = facts[0].join(bounded_broadcast(countries), keys[0], "left_semi").distinct().join(facts[1].distinct(), keys)
+def _with_match(
+    store: TableStore, tables: dict[str, DataFrame], keyed: dict[str, DataFrame], keys: list[str], name: str
+) -> dict[str, DataFrame]:
+    """``tables`` with a column ``name``: whether the row is part of the three-way join of
+    ``keyed`` on ``keys`` (country, location, day; the country table has the first alone).
+
+    The keys that join are stored, as every table is compared with them in a job of its own.
+    """
+    countries = keyed["country_info"].select(keys[0]).distinct()
+    facts = [keyed[source].select(*keys) for source in _SOURCES[1:]]
+    common = facts[0].join(bounded_broadcast(countries), keys[0], "left_semi").join(facts[1], keys, "left_semi").distinct()
+    stored = f"keys_{name.lstrip('_')}"
+    store.replace(stored, common)
+    common = store.read(stored)
     flag = F.lit(True).alias(name)
     found = {source: common.select(*keys, flag) for source in _SOURCES[1:]}
     found["country_info"] = common.select(keys[0]).distinct().select(keys[0], flag)
@@ -181,7 +189,7 @@ def denormalization_loss_report(spark: SparkSession, folder: str) -> DataFrame:
             text = F.col("date").cast("string")
             places = {exact[1]: F.col("location_key"), loose[1]: _plain("location_key")}
             keyed[source] = keyed[source].withColumns(places | {exact[2]: strict_iso_date(text), loose[2]: strict_iso_date(F.trim(text))})
-    checked = _with_match(_with_match(keyed, exact, "_joined"), loose, "repairable")
+    checked = _with_match(store, _with_match(store, keyed, keyed, exact, "_joined"), keyed, loose, "repairable")
     known = bounded_broadcast(raw["country_info"].select(F.col("iso_code").alias("_country"), F.lit(True).alias("_known")).distinct())
 
     report = None
