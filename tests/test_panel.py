@@ -132,3 +132,12 @@ def test_keys_that_join_are_found_once_for_all_sources(spark, work, monkeypatch)
         ("vaccination_reports", "no_match"): (1, 0),
     }
     assert stored[:2] == ["keys_joined", "keys_repairable"]
+
+
+def test_many_different_rows_are_not_all_compared(spark, monkeypatch):
+    points = spark.range(60_000).select(F.col("id").alias("a"))
+    compared, original = [], type(points).distinct
+    monkeypatch.setattr(type(points), "distinct", lambda self: compared.append(self.count()) or original(self))
+    found = compare_cluster_counts(points, ["a"], [2]).collect()
+    assert sum(r["n_rows"] for r in found) == 60_000
+    assert compared == [40_000]

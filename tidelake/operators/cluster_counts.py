@@ -31,7 +31,9 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _weighted_points(rows: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Means and sizes of at most ``POINTS`` groups of near rows; the distinct rows, if there are fewer."""
     columns = rows.columns
-    if rows.distinct().limit(POINTS + 1).count() <= POINTS:
+    # Some rows mostly show that there are too many different ones; only otherwise all are compared.
+    few = lambda some: some.distinct().limit(POINTS + 1).count() <= POINTS
+    if few(rows.limit(100 * POINTS)) and few(rows):
         groups = rows.groupBy(*columns).agg(F.count("*").alias("n")).toPandas()
     else:
         vectors = VectorAssembler(inputCols=columns, outputCol="_vector").transform(rows)
