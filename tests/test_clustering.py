@@ -6,6 +6,7 @@ import threading
 import numpy as np
 import pytest
 
+from tidelake.operators import clustering
 from tidelake.operators.clustering import fit_clusters, split_by_rank
 from tidelake.plans import jobs, reports
 
@@ -44,6 +45,29 @@ def test_every_row_is_nearest_its_own_group_mean(spark):
     assert sum(clusters.sizes) == 300
 
 
+def test_late_steps_read_only_rows_near_a_border(spark, monkeypatch):
+    rnd = np.random.default_rng(4)
+    points = rnd.random((20_000, 2))  # without groups of their own, so that centres take many steps
+    df = spark.createDataFrame(points.tolist(), "x DOUBLE, y DOUBLE")
+    read, group_sums = [], clustering._group_sums
+
+    def counted(*args):
+        found = group_sums(*args)
+        read.append(sum(n for n, *_ in found.values()))
+        return found
+
+    monkeypatch.setattr(clustering, "_FULL_STEPS", 5)
+    monkeypatch.setattr(clustering, "_group_sums", counted)
+    clusters = fit_clusters(df, ["x", "y"], k=3, seed=2)
+    assert len(read) > 12 and sum(read) < 0.5 * len(read) * len(points)
+
+    # Plain steps over all rows from the centres found change nothing.
+    centres = np.array(clusters.centres)
+    nearest = ((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.bincount(nearest).tolist() == list(clusters.sizes)
+    assert np.allclose([points[nearest == c].mean(axis=0) for c in range(3)], centres, rtol=1e-9)
+
+
 def test_identical_rows_give_one_cluster(spark):
     df = spark.createDataFrame([(1.0, 2.0)] * 20, "x DOUBLE, y DOUBLE")
     clusters = fit_clusters(df, ["x", "y"], k=2, seed=1)

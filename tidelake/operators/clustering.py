@@ -5,10 +5,11 @@ the feature columns, unscaled, as the pipeline has always done. Its block solver
 many rows as one matrix, which makes an iteration cheaper in time and memory. Two things
 are added around it:
 
-* **Exact fixed point.** MLlib stops when centres move less than ``tol``. A few
-  more Lloyd steps, each one aggregation of k rows over the cached features, run
-  until every row's group mean is also its nearest centre, so the split is a true
-  k-means solution whatever the feature scale.
+* **Exact fixed point.** MLlib makes the first Lloyd steps, in which centres move far.
+  More steps follow until every row's group mean is also its nearest centre, so the
+  split is a true k-means solution whatever the feature scale. The more rows, the more
+  such steps it takes, but few rows can still change groups in them: only those near a
+  border are read again, and the sums of all others are kept.
 * **Stable numbering.** MLlib's cluster ids depend on the seed and partitioning.
   Clusters are ranked by descending size (ties by centre coordinates in a chosen
   feature order); rank 0 is the curated group, every other rank is an anomaly, so
@@ -20,6 +21,7 @@ Assigning a row is a built-in expression (squared distances to k literal centres
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +29,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, NumericType, StructField, StructType
@@ -38,6 +39,12 @@ ANOMALY = "anomaly"
 # Lloyd refinement stops when no centre coordinate moves more than this (relative).
 _FIXED_POINT_RTOL = 1e-9
 
+# Lloyd steps over all rows, before rows far from every border are left aside.
+_FULL_STEPS = 20
+
+# How far centres may move, in lengths of their last step, until all rows are read again.
+_REACH = 4
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -77,32 +84,70 @@ def assemble_features(df: DataFrame, columns: Sequence[str], out_col: str = "fea
     return VectorAssembler(inputCols=list(columns), outputCol=out_col, handleInvalid="error").transform(df)
 
 
+def _squared_distances(features: Sequence[str | Column], centres: Sequence[Sequence[float]]) -> list[Column]:
+    x = [(F.col(f"`{f}`") if isinstance(f, str) else f).cast("double") for f in features]
+    return [
+        sum(((xj - F.lit(float(cj))) * (xj - F.lit(float(cj))) for xj, cj in zip(x, c)), F.lit(0.0)) for c in centres
+    ]
+
+
 def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest of ``centres`` as an expression; null when there are none."""
     if not centres:
         return F.lit(None).cast("int")
-    x = [(F.col(f"`{f}`") if isinstance(f, str) else f).cast("double") for f in features]
-    dists = [
-        sum(((xj - F.lit(float(cj))) * (xj - F.lit(float(cj))) for xj, cj in zip(x, c)), F.lit(0.0)) for c in centres
-    ]
+    dists = _squared_distances(features, centres)
     if len(dists) == 1:
         return F.lit(0).cast("int")
     arr = F.array(*dists)
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def _group_stats(xs: DataFrame, coords: Sequence[Column], centres):
-    """Centres that attract rows, with their group sizes and feature means (one aggregation)."""
-    rows = (
-        xs.groupBy(nearest_centre(coords, centres).alias("_c"))
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(coords)])
-        .collect()
-    )
-    by_index = {r["_c"]: r for r in rows}
-    kept = sorted(by_index)
-    sizes = [int(by_index[c]["_n"]) for c in kept]
-    means = [tuple(float(by_index[c][f"_m{i}"]) for i in range(len(coords))) for c in kept]
-    return [centres[c] for c in kept], sizes, means
+def _near_border(coords: Sequence[Column], centres, reach: float) -> Column:
+    """Whether a row may get another nearest centre while no centre moves farther than ``reach``."""
+    dists = F.sort_array(F.array(*[F.sqrt(d) for d in _squared_distances(coords, centres)]))
+    return F.coalesce(F.get(dists, F.lit(1)) - F.get(dists, F.lit(0)) <= 2 * reach, F.lit(False))
+
+
+def _group_sums(xs: DataFrame, coords: Sequence[Column], centres) -> dict[int, list[float]]:
+    """Number of rows and sum of each feature per nearest centre (one aggregation)."""
+    sums = [F.sum(c).alias(f"_s{i}") for i, c in enumerate(coords)]
+    rows = xs.groupBy(nearest_centre(coords, centres).alias("_c")).agg(F.count(F.lit(1)).alias("_n"), *sums).collect()
+    return {r["_c"]: list(r[1:]) for r in rows}
+
+
+def _group_stats(centres, *parts: dict[int, list[float]]):
+    """Centres that attract rows, with their group sizes and feature means over all ``parts``."""
+    total = {c: [sum(v) for v in zip(*[p[c] for p in parts if c in p])] for c in sorted(set().union(*parts))}
+    means = [tuple(float(v) / n for v in sums) for n, *sums in total.values()]
+    return [centres[c] for c in total], [int(n) for n, *_ in total.values()], means
+
+
+def _farthest(a, b) -> float:
+    return max(math.dist(x, y) for x, y in zip(a, b))
+
+
+def _fixed_point(xs: DataFrame, coords: Sequence[Column], centres, steps: int):
+    """Lloyd steps from ``centres`` until they stay, at most ``steps``: as ``_group_stats``.
+
+    A row whose second nearest centre is farther than its nearest one by over twice the way
+    that the centres have moved keeps its group. So the sums of such rows are taken once for
+    many steps, and only the other rows are read in each.
+    """
+    kept, sizes, means = _group_stats(centres, _group_sums(xs, coords, centres))
+    while steps > 0 and not _close(means, kept):
+        start, reach = means, _REACH * _farthest(means, kept)
+        near = _near_border(coords, start, reach)
+        settled = _group_sums(xs.where(~near), coords, start)
+        border = xs.where(near).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            while steps > 0:
+                kept, sizes, means = _group_stats(means, settled, _group_sums(border, coords, means))
+                steps -= 1
+                if _close(means, kept) or len(means) < len(start) or _farthest(means, start) > reach:
+                    break
+        finally:
+            border.unpersist()
+    return kept, sizes, means
 
 
 def _close(a, b) -> bool:
@@ -134,18 +179,17 @@ def fit_clusters(
         raise TypeError(f"k-means features must be numeric columns: {not_numeric}")
     names = [f"_x{i}" for i in range(len(features))]
     feats = df.select(*[F.col(f"`{f}`").cast("double").alias(n) for f, n in zip(features, names)])
-    # One cached copy of the features, as the vector column MLlib reads; the exact
-    # refinement passes read the same cached vectors element by element.
-    vec = assemble_features(feats, names, "_tidelake_vec").select("_tidelake_vec")
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    arr = vector_to_array(F.col("_tidelake_vec"))
-    coords = [arr[i] for i in range(len(features))]
+    # One cached copy of the features. MLlib reads them as vectors, which it keeps in blocks
+    # of its own; the exact steps after it read the plain columns.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    coords = [F.col(n) for n in names]
     try:
+        vec = assemble_features(feats, names, "_tidelake_vec").select("_tidelake_vec")
         if vec.isEmpty():
             return Clusters(tuple(features), (), (), ())
         kmeans = KMeans(
             k=k,
-            maxIter=max_iter,
+            maxIter=min(max_iter, _FULL_STEPS),
             seed=seed,
             tol=tol,
             featuresCol="_tidelake_vec",
@@ -159,13 +203,9 @@ def fit_clusters(
             model = kmeans.setSolver("row").fit(vec)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
         iterations = model.summary.numIter if model.hasSummary else 0
-        kept, sizes, means = _group_stats(vec, coords, centres)
-        for _ in range(max(1, max_iter - iterations)):
-            if _close(means, kept):
-                break
-            kept, sizes, means = _group_stats(vec, coords, means)
+        kept, sizes, means = _fixed_point(feats, coords, centres, max(1, max_iter - iterations))
     finally:
-        vec.unpersist()
+        feats.unpersist()
 
     order_features = list(tie_features) if tie_features else features
     idx = [features.index(f) for f in order_features]
